@@ -1,0 +1,55 @@
+"""Row numbers without gaps that never send a whole table, or a whole hot key, to one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ratebook.operators.joins import balanced_join
+from ratebook.operators.skew import hot_key_condition
+from ratebook.sources import scratch
+
+# monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
+_ROW_IN_PARTITION_MASK = (1 << 33) - 1
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Sort `rows` and add their place in that order, from 1, as the bigint column `name`.
+
+    The sort is the only shuffle of the rows. Its result is checkpointed, since a sort that ran
+    again could draw other range boundaries. A row's number is then its place in its partition
+    plus the sizes of the partitions before. The input partition is the last sort key, so even a
+    long run of equal rows is divided between tasks.
+    """
+    tagged = rows.withColumn("_input_partition", F.spark_partition_id())
+    ordered = scratch.freeze_partitions(
+        tagged.orderBy(*order, "_input_partition").drop("_input_partition")
+    )
+    partitions = ordered.select(F.spark_partition_id().alias("partition"))
+    sizes = dict(partitions.groupBy("partition").count().collect())
+    starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
+    start = F.expr("array({})".format(", ".join(f"{number}L" for number in starts)))
+    place = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)
+    return ordered.withColumn(name, start[F.spark_partition_id()] + place)
+
+
+def number_within(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Add each row's place among the rows of its key, from 1, as the bigint column `name`.
+
+    Ordinary keys go through a window. Hot keys are sorted across all tasks instead, and each
+    one's numbers are then shifted to begin at 1.
+    """
+    in_window = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint")
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is None:
+        return rows.withColumn(name, in_window)
+
+    hot = number_rows(rows.where(is_hot), [*keys, *order], name)
+    firsts = scratch.materialize(hot.groupBy(*keys).agg(F.min(name).alias("_first")), "hot-keys")
+    shifted = balanced_join(hot, firsts, keys, nulls_match=True).withColumn(
+        name, F.col(name) - F.col("_first") + 1
+    )
+    return rows.where(~is_hot).withColumn(name, in_window).unionByName(shifted.drop("_first"))
