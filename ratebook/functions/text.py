@@ -22,7 +22,7 @@ def match_key(text: Column | str) -> Column:
 
 
 def empty_as_null(text: Column | str) -> Column:
-    """Null in place of empty text, for formats that cannot tell the two apart."""
+    """Null in place of empty text, for readers that cannot tell the two apart."""
     return F.nullif(text, F.lit(""))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.skew import hot_key_condition
+from ratebook.operators.skew import parts_per_key
 
 _JOIN_TYPES = ("inner", "left", "semi", "anti")
 
@@ -27,7 +27,7 @@ def balanced_join(
     """Join on `keys`, which have the same names and types on both sides and appear once.
 
     `right` is broadcast if its checked size allows, and `left` is then never shuffled. Otherwise
-    both are shuffled, with the rows of hot keys salted over all tasks. Adaptive execution cannot
+    both are shuffled, with the rows of hot keys salted over many tasks. Adaptive execution cannot
     be relied on for that: it leaves a join alone if one side has just been aggregated by its key.
 
     Args:
@@ -46,15 +46,15 @@ def balanced_join(
     if only_tests_presence:
         right = right.distinct()
 
-    hot_left = None if left.isStreaming else hot_key_condition(left, keys)
-    hot_right = hot_key_condition(right, keys) if how == "inner" else None
+    left_parts = None if left.isStreaming else parts_per_key(left, keys)
+    right_parts = parts_per_key(right, keys) if how == "inner" else None
     salts = []
-    if hot_left is not None:
+    if left_parts is not None:
         salts.append("_left_salt")
-        left, right = _salt(left, right, hot_left, salts[-1])
-    if hot_right is not None:
+        left, right = _salt(left, right, left_parts, salts[-1])
+    if right_parts is not None:
         salts.append("_right_salt")
-        right, left = _salt(right, left, hot_right, salts[-1])
+        right, left = _salt(right, left, right_parts, salts[-1])
     return _join(left, right, [*keys, *salts], how, nulls_match).drop(*salts)
 
 
@@ -69,20 +69,16 @@ def side_by_side(
 
 
 def _salt(
-    spread: DataFrame, copied: DataFrame, is_hot: Column, name: str
+    spread: DataFrame, copied: DataFrame, parts: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row of `spread` one salt, and each of its partners in `copied` all salts.
+    """Give each row of `spread` one of its key's `parts` as a salt, and its partners all of them.
 
     A salt depends on the row and its input partition. That separates even identical rows, and a
     task that runs again draws the same salts.
     """
-    salts = int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one = F.pmod(F.hash(*spread.columns, F.spark_partition_id()), F.lit(salts))
-    every = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        spread.withColumn(name, F.when(is_hot, one).otherwise(0)),
-        copied.withColumn(name, F.explode(every)),
-    )
+    one = F.pmod(F.hash(*spread.columns, F.spark_partition_id()), parts)
+    every = F.explode(F.sequence(F.lit(0), parts - 1))
+    return spread.withColumn(name, one), copied.withColumn(name, every)
 
 
 def _join(

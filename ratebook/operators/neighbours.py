@@ -23,7 +23,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.operators.numbering import number_rows
+from ratebook.operators.ordering import number_rows
 from ratebook.sources import scratch
 
 # The functions below travel with their tasks, so executors need not have this package installed.

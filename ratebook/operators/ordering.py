@@ -1,4 +1,4 @@
-"""Row numbers without gaps that never send a whole table, or a whole hot key, to one task."""
+"""Sorting and numbering that never send a whole table, or a whole hot key, to one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -14,18 +14,20 @@ from ratebook.sources import scratch
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
 
+def sort_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort `rows`. Ties go by input partition, so even a long run of them is shared by tasks."""
+    tagged = rows.withColumn("_input_partition", F.spark_partition_id())
+    return tagged.orderBy(*order, "_input_partition").drop("_input_partition")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Sort `rows` and add their place in that order, from 1, as the bigint column `name`.
 
     The sort is the only shuffle of the rows. Its result is checkpointed, since a sort that ran
     again could draw other range boundaries. A row's number is then its place in its partition
-    plus the sizes of the partitions before. The input partition is the last sort key, so even a
-    long run of equal rows is divided between tasks.
+    plus the sizes of the partitions before.
     """
-    tagged = rows.withColumn("_input_partition", F.spark_partition_id())
-    ordered = scratch.freeze_partitions(
-        tagged.orderBy(*order, "_input_partition").drop("_input_partition")
-    )
+    ordered = scratch.freeze_partitions(sort_rows(rows, order))
     partitions = ordered.select(F.spark_partition_id().alias("partition"))
     sizes = dict(partitions.groupBy("partition").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)

@@ -4,7 +4,9 @@ A sample only chooses the route that a key takes. Every route gives the exact re
 that the sample misjudges costs time, never rows.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,24 +20,56 @@ MAX_HOT_KEYS = 10_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# Parts land in tasks by their hash, which evens out only if each task gets several.
+_PARTS_PER_TASK = 4
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that is true for the hot keys of `rows` and never null, or None without any.
 
-    It applies to any frame whose `keys` have the same types. Null keys can be hot too.
+def parts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to split a row's key: 1 unless it is hot. None if no key is.
+
+    The column applies to any frame whose `keys` have the same types. Null keys can be hot too.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    all_tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    sampled_limit = min(limit, _SAMPLED_ROWS_PER_HOT_KEY)
     digest = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
     hottest = (
         rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(F.expr(digest).alias("digest"))
+        .sample(fraction=sampled_limit / limit, seed=0)
+        .groupBy(F.expr(digest))
         .count()
-        .where(F.col("count") >= limit * fraction)
+        .where(F.col("count") >= sampled_limit)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
     if not hottest:
         return None
-    return F.expr("{} IN ({})".format(digest, ", ".join(f"{row.digest}L" for row in hottest)))
+
+    # Powers of two keep this to a few set lookups per row, however many keys are hot.
+    by_parts = defaultdict(list)
+    for key_digest, sampled in hottest:
+        tasks = min(2 ** math.ceil(math.log2(sampled / sampled_limit)), all_tasks)
+        by_parts[tasks * _PARTS_PER_TASK].append(f"{key_digest}L")
+    cases = (f"WHEN {digest} IN ({', '.join(hot)}) THEN {parts}" for parts, hot in by_parts.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that is true for the hot keys of `rows` and never null. None if no key is."""
+    parts = parts_per_key(rows, keys)
+    return None if parts is None else parts > 1
+
+
+def per_key(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply `steps`, several aggregations and windows that each stay within `keys`.
+
+    Ordinary keys are shuffled once, after which all steps run in place. Hot keys are left to
+    Spark's own plan, which shuffles for each step but aggregates before it does.
+    """
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is None:
+        return steps(rows.repartition(*keys))
+    return steps(rows.where(~is_hot).repartition(*keys)).unionByName(steps(rows.where(is_hot)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.dates import timestamp_literal, utc_now
-from ratebook.operators.numbering import number_within
+from ratebook.operators.ordering import number_within
 from ratebook.schemas import OBSERVATION_KEY
 
 

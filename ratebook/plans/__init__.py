@@ -5,17 +5,3 @@ module binds them to a folder of input tables, as functions of `(spark, data_dir
 job writes is a dry run: it works on a copy-on-write clone in scratch space and returns what it
 reads back from there. Beside the queries, `<query>.sql` states the same result in DuckDB's SQL.
 """
-
-import inspect
-from collections.abc import Callable
-from pathlib import Path
-
-from pyspark.sql import DataFrame, SparkSession
-
-Query = Callable[[SparkSession, str], DataFrame]
-
-
-def plain_sql(query: Query) -> str | None:
-    """The SQL that states what `query` returns, or None if its result is not fixed."""
-    statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return statement.read_text(encoding="utf-8") if statement.exists() else None

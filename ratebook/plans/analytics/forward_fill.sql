@@ -9,7 +9,8 @@ spans AS (
     FROM quotes GROUP BY iso_currency
 ),
 calendar AS (
-    SELECT iso_currency, first_date + unnest(range(last_date - first_date + 1))::INT AS calendar_date
+    SELECT iso_currency,
+           first_date + unnest(range(last_date - first_date + 1))::INT AS calendar_date
     FROM spans
 )
 SELECT calendar.iso_currency, calendar_date, rate_date AS quoted_on, rate

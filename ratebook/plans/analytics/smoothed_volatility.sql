@@ -15,5 +15,6 @@ steps AS (
 SELECT today.iso_currency, today.rate_date,
        sqrt(sum(pow(0.94::DOUBLE, today.step - past.step) * past.log_return * past.log_return
                 * CASE WHEN past.step = 1 THEN 1 ELSE 0.06 END)) AS volatility
-FROM steps today JOIN steps past ON past.iso_currency = today.iso_currency AND past.step <= today.step
+FROM steps today
+JOIN steps past ON past.iso_currency = today.iso_currency AND past.step <= today.step
 GROUP BY ALL

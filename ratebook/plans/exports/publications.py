@@ -9,8 +9,8 @@ from ratebook.functions.text import empty_as_null
 from ratebook.operators.joins import balanced_join
 from ratebook.operators.versions import current_observations
 from ratebook.plans.catalog.coverage import published_currencies
-from ratebook.plans.loads.daily import rows_of_index
 from ratebook.sources.csv_export import write_export
+from ratebook.sources.store import rows_of_index
 
 CURRENCY_MAP = schemas.columns(iso_currency=schemas.TEXT, currency_description=schemas.TEXT)
 HISTORY = schemas.columns(

@@ -1,5 +1,6 @@
 WITH spellings AS (
-    SELECT split_part(line_text, ',', 2) AS date_text, trim(date_text, ' ') AS day, count(*) AS lines
+    SELECT split_part(line_text, ',', 2) AS date_text, trim(date_text, ' ') AS day,
+           count(*) AS lines
     FROM fx_rate_lines
     WHERE len(string_split(line_text, ',')) = 4
     GROUP BY ALL

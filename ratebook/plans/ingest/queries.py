@@ -28,5 +28,5 @@ def date_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text in the date field of the vendor's files, the day it is read as, and its lines."""
     fields = F.split("line_text", ",", 5)
     records = Dataset(spark, data_dir).rate_lines.where(F.size(fields) == 4)
-    spellings = records.groupBy(F.get(fields, 1).alias("date_text")).agg(F.count("*").alias("lines"))
-    return spellings.select("date_text", parse_date("date_text").alias("rate_date"), "lines")
+    texts = records.groupBy(F.get(fields, 1).alias("date_text")).agg(F.count("*").alias("lines"))
+    return texts.select("date_text", parse_date("date_text").alias("rate_date"), "lines")

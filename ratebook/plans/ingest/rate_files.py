@@ -32,7 +32,7 @@ class IngestedFiles(NamedTuple):
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge each `line_text` of `lines`, skipping headers and blank lines.
+    """Parse each `line_text` of `lines`, skipping headers and blank lines.
 
     `status` is the first that applies of bad_fields (not four), no_code, bad_date, bad_rate and
     ok. An ok line has its four typed columns set; any other has `rejected_line` instead.

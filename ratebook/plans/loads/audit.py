@@ -11,8 +11,9 @@ from ratebook.operators.joins import balanced_join
 from ratebook.operators.pairs import both_directions, level_tickers, to_observations
 from ratebook.operators.unions import stack, with_row
 from ratebook.plans.catalog.coverage import quoted_tickers
-from ratebook.plans.loads.daily import last_loaded_date, rates_after, rows_of_index
+from ratebook.plans.loads.daily import last_loaded_date, rates_after
 from ratebook.plans.loads.gaps import without_stored_keys
+from ratebook.sources.store import rows_of_index
 
 
 def dropped_tickers(
@@ -21,7 +22,8 @@ def dropped_tickers(
     """The tickers that the next daily run would silently drop because the catalog lacks them."""
     incoming = quoted_tickers(rates_after(rates, last_loaded_date(observations, index)), index)
     known = level_tickers(items, index.level_id)
-    return balanced_join(incoming.select("granularity1"), known, ["granularity1"], "anti").distinct()
+    unknown = balanced_join(incoming, known, ["granularity1"], "anti")
+    return unknown.select("granularity1").distinct()
 
 
 def account_for_quotes(
@@ -67,7 +69,9 @@ def reconcile(
     takes the place of a full outer join.
     """
     key = ["granularity_item_id", "data_timestamp"]
-    quoted = to_observations(rates, items, index).select(*key, F.struct("data_value").alias("quote"))
+    quoted = to_observations(rates, items, index).select(
+        *key, F.struct("data_value").alias("quote")
+    )
     stored = rows_of_index(observations, index.index_id).select(
         *key, F.struct("createdate", "data_value").alias("version")
     )

@@ -17,6 +17,7 @@ from ratebook.operators.unions import stack
 from ratebook.operators.versions import stamp
 from ratebook.plans.loads.daily import last_loaded_date
 from ratebook.sources import scratch
+from ratebook.sources.store import read_indexes
 from ratebook.sources.table import Table
 
 
@@ -45,14 +46,14 @@ def run_catch_up(
     )
     dated = messages.where(F.col("rate_date").isNotNull()).distinct()
     offered = scratch.materialize(to_observations(dated, items, index, keep=["run_date"]), "offers")
-    first_mark = last_loaded_date(target.read([index.index_id]), index)
+    first_mark = last_loaded_date(read_indexes(target, [index.index_id]), index)
     marks = scratch.materialize(_marks(messages, offered, first_mark), "marks")
 
     # One row per day: the calendar bounds this broadcast.
-    judged = offered.join(F.broadcast(marks), "run_date")
+    marked = offered.join(F.broadcast(marks), "run_date")
     is_new = F.col("data_timestamp") > F.col("mark_before")
-    appended = judged.where(is_new).select(*schemas.OBSERVATION_KEY, "data_value")
-    counts = judged.groupBy("run_date").agg(
+    appended = marked.where(is_new).select(*schemas.OBSERVATION_KEY, "data_value")
+    counts = marked.groupBy("run_date").agg(
         F.count_if(is_new).alias("appended"), F.count_if(~is_new).alias("skipped")
     )
     log = marks.join(counts, "run_date", "left").fillna(0, ["appended", "skipped"])

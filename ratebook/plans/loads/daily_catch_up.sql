@@ -19,10 +19,12 @@ observations AS (
 ),
 marks AS (
     SELECT run_date,
-           greatest(DATE '1960-01-01', (SELECT max(data_timestamp) FROM observations
-                                        WHERE observations.run_date < runs.run_date)) AS mark_before,
-           greatest(DATE '1960-01-01', (SELECT max(data_timestamp) FROM observations
-                                        WHERE observations.run_date <= runs.run_date)) AS mark_after
+           greatest(DATE '1960-01-01',
+                    (SELECT max(data_timestamp) FROM observations
+                     WHERE observations.run_date < runs.run_date)) AS mark_before,
+           greatest(DATE '1960-01-01',
+                    (SELECT max(data_timestamp) FROM observations
+                     WHERE observations.run_date <= runs.run_date)) AS mark_after
     FROM (SELECT DISTINCT sent_at::DATE AS run_date FROM messages) runs
 )
 SELECT run_date, mark_before, mark_after,

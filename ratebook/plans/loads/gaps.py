@@ -13,6 +13,8 @@ from ratebook.operators.joins import balanced_join
 from ratebook.operators.pairs import to_observations
 from ratebook.operators.versions import stamp
 from ratebook.plans.loads.daily import last_loaded_date, rates_after
+from ratebook.sources import scratch
+from ratebook.sources.store import read_indexes
 from ratebook.sources.table import Table
 
 
@@ -40,7 +42,7 @@ def load_missing_keys(
 ) -> Table:
     """Append every observation whose item and date are not stored yet. This finds all gaps."""
     observations = to_observations(_dated(rates), items, index)
-    missing = without_stored_keys(observations, target.read([index.index_id]))
+    missing = without_stored_keys(observations, read_indexes(target, [index.index_id]))
     return target.append(stamp(missing, loaded_at))
 
 
@@ -53,7 +55,7 @@ def load_missing_dates(
     loaded_at: datetime | None = None,
 ) -> Table:
     """Append the dates that are wholly absent from the index, such as days without a run."""
-    missing = without_stored_dates(rates, target.read([index.index_id]))
+    missing = without_stored_dates(rates, read_indexes(target, [index.index_id]))
     return target.append(stamp(to_observations(missing, items, index), loaded_at))
 
 
@@ -69,13 +71,16 @@ def load_earlier_history(
 
     Nothing newer than the mark is loaded, so the next daily run starts where it would have.
     """
-    stored = target.read([index.index_id])
+    stored = read_indexes(target, [index.index_id])
     history = rates_after(rates, index.history_start).where(
         F.col("rate_date") <= F.lit(last_loaded_date(stored, index))
     )
     starts = stored.groupBy("granularity_item_id").agg(F.min("data_timestamp").alias("start"))
     compared = balanced_join(
-        to_observations(history, items, index), starts, ["granularity_item_id"], "left"
+        to_observations(history, items, index),
+        scratch.materialize(starts, "series-starts"),
+        ["granularity_item_id"],
+        "left",
     )
     earlier = compared.where(F.col("start").isNull() | (F.col("data_timestamp") < F.col("start")))
     return target.append(stamp(earlier.drop("start"), loaded_at))

@@ -11,7 +11,7 @@ matched AS (
                WHERE granularity1 = ticker AND granularity_level_id = 58) AS matches
     FROM quotes
 ),
-judged AS (
+classified AS (
     SELECT *,
            CASE WHEN iso_currency IS NULL THEN 'no_code'
                 WHEN iso_currency
@@ -26,5 +26,5 @@ judged AS (
 )
 SELECT iso_currency, fate, count(*) AS quotes,
        sum(CASE WHEN fate = 'loaded' THEN matches ELSE 0 END)::BIGINT AS observations
-FROM judged
+FROM classified
 GROUP BY iso_currency, fate

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.config import DRAFT_INDEX, FX_INDEX, PREVIEW_ROWS, PSEUDO_CURRENCIES
+from ratebook.operators.ordering import sort_rows
 from ratebook.operators.unions import stack
 from ratebook.plans.loads import audit, by_name, gaps
 from ratebook.plans.loads.catch_up import run_catch_up
 from ratebook.plans.loads.daily import run_daily_update
-from ratebook.schemas import OBSERVATIONS
 from ratebook.sources import scratch
 from ratebook.sources.dataset import Dataset
+from ratebook.sources.store import create_store
 from ratebook.sources.table import Table
 
 _WIDER_DRAFT = replace(DRAFT_INDEX, excluded=PSEUDO_CURRENCIES)
@@ -57,8 +58,7 @@ def new_ticker_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of loading the whole feed, day by day, into an empty store."""
     data = Dataset(spark, data_dir)
-    root = scratch.new_folder(spark, "catch-up")
-    target = Table.create(spark, root, OBSERVATIONS, partition_by="index_id")
+    target = create_store(spark, scratch.new_folder(spark, "catch-up"))
     return run_catch_up(data.feed, data.items, target).log
 
 
@@ -66,8 +66,7 @@ def index_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full history of the draft index, newest first."""
     data = Dataset(spark, data_dir)
     history = by_name.history_by_name(data.rates, data.currencies, data.items)
-    # The item only breaks ties, so that a crowded date is sorted by several tasks.
-    return history.orderBy(F.desc_nulls_last("data_timestamp"), "granularity_item_id")
+    return sort_rows(history, [F.desc_nulls_last("data_timestamp")])
 
 
 def description_preview(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:

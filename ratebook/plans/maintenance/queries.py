@@ -23,7 +23,7 @@ def deduplicated_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_with_batch_merged(
     spark: SparkSession, data_dir: str, loaded_at: datetime = _BATCH_LOAD_TIME
 ) -> DataFrame:
-    """The store once the staged batch is merged, so that its revisions win in the listed indexes."""
+    """The store once the staged batch is merged; its revisions win in the listed indexes."""
     data = Dataset(spark, data_dir)
     return rewrites.merge_staged_batch(
         data.writable_copy("indx_index_data"),

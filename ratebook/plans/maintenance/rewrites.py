@@ -17,13 +17,14 @@ from ratebook.operators.unions import stack
 from ratebook.operators.versions import latest_versions, stamp
 from ratebook.plans.catalog.entries import items_on_level
 from ratebook.plans.ingest.staged import convert, sort_batch
+from ratebook.sources.store import read_indexes
 from ratebook.sources.table import Table
 
 
 def keep_latest_versions(target: Table, listed_indexes: DataFrame) -> Table:
     """Delete all but the newest version of each observation in the listed indexes."""
     listed = _listed(target, listed_indexes)
-    return target.replace_partitions(listed, latest_versions(target.read(listed)))
+    return target.replace_partitions(listed, latest_versions(read_indexes(target, listed)))
 
 
 def merge_observations(target: Table, batch: DataFrame, listed_indexes: DataFrame) -> Table:
@@ -33,7 +34,7 @@ def merge_observations(target: Table, batch: DataFrame, listed_indexes: DataFram
     """
     listed = _listed(target, listed_indexes)
     is_listed = F.col("index_id").isin(listed)
-    winners = latest_versions(stack(target.read(listed), batch.where(is_listed)))
+    winners = latest_versions(stack(read_indexes(target, listed), batch.where(is_listed)))
     return target.replace_partitions(listed, stack(winners, batch.where(~is_listed)))
 
 
@@ -62,8 +63,8 @@ def purge_excluded(target: Table, items: DataFrame, index: RateIndex = FX_INDEX)
     affected = target.partitions_of(balanced_join(series, excluded, key, "semi"))
     if not affected:
         return target
-    survivors = balanced_join(target.read(affected), excluded, key, "anti")
-    return target.replace_partitions(affected, survivors)
+    survivors = balanced_join(read_indexes(target, affected), excluded, key, "anti")
+    return target.replace_partitions(affected, survivors, rebalance=False)
 
 
 def compact(target: Table, partitions: Collection[int]) -> Table:

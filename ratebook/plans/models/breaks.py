@@ -123,11 +123,11 @@ def _with_jumps(moves: DataFrame) -> DataFrame:
     """Add `jumped`, and `steady_since`: the date of the last jump, or else of the first return."""
     usual = _typical_move("before") * (1 - _flat_share("before"))
     jumped = (F.abs("log_return") >= _JUMP) & (F.col("size") >= _JUMP_FACTOR * usual)
-    judged = F.col("before.returns") >= _ANCHOR_MOVES
+    has_history = F.col("before.returns") >= _ANCHOR_MOVES
     so_far = by_currency_in_date_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     restarts = F.when(F.col("jumped") | (F.col("before.returns") == 0), F.col("rate_date"))
     return moves.withColumn(
-        "jumped", F.when(judged, jumped).otherwise(F.col("size") >= _REDENOMINATION)
+        "jumped", F.when(has_history, jumped).otherwise(F.col("size") >= _REDENOMINATION)
     ).withColumn("steady_since", F.max(restarts).over(so_far))
 
 
@@ -221,10 +221,10 @@ def _flat_share(side: str) -> Column:
 def _kind() -> Column:
     activity = {side: _typical_move(side) * (1 - _flat_share(side)) for side in ("before", "after")}
     pegged = {side: _flat_share(side) >= _PEGGED_SHARE for side in ("before", "after")}
-    other_anchor = F.col("anchor_after").isNotNull() & ~F.equal_null("anchor_before", "anchor_after")
+    reanchored = F.col("anchor_after").isNotNull() & ~F.equal_null("anchor_before", "anchor_after")
     jumped = F.col("jumped")
     return (
-        F.when(F.col("anchor_gained") | (jumped & other_anchor), "new_anchor")
+        F.when(F.col("anchor_gained") | (jumped & reanchored), "new_anchor")
         .when(jumped & (F.abs("log_return") >= _REDENOMINATION), "redenomination")
         .when(pegged["before"] & ~pegged["after"], "peg_broken")
         .when(~pegged["before"] & pegged["after"], "peg_started")

@@ -6,7 +6,7 @@ which may be of any size, and normal behaviour, which is learned from the rates
 
 * the move that all currencies have in common on each day,
 * how strongly each currency follows that move, and how much it moves by itself,
-* how coarsely the vendor rounds, and how often it errs.
+* how precise the vendor's figures are, and how often they are wrong.
 """
 
 import math
@@ -130,7 +130,7 @@ def _common_moves(returns: DataFrame) -> DataFrame:
 
 
 def _suggestion(neighbours: WindowSpec) -> Column:
-    """The `level` that some neighbouring quotes suggest, and a `spread` that grows with their age."""
+    """The `level` that neighbouring quotes suggest, and a `spread` that grows with their age."""
     level = array_median(F.collect_list("own_level").over(neighbours)) + F.col("followed")
     days_away = F.abs(F.avg(F.unix_date("rate_date")).over(neighbours) - F.unix_date("rate_date"))
     spread = F.col("daily_spread") * F.sqrt(days_away)

@@ -15,7 +15,7 @@ FEATURES = ("mean_abs_return", "flat_share", "falling_share")
 
 
 def movement_features(rates: DataFrame, min_returns: int = 20) -> DataFrame:
-    """Per currency, the mean size of its returns and the shares of them that are zero or negative."""
+    """Per currency, the mean size of its returns and the shares that are zero or negative."""
     move = F.col("log_return")
     return (
         daily_returns(rates)
@@ -31,7 +31,7 @@ def movement_features(rates: DataFrame, min_returns: int = 20) -> DataFrame:
     )
 
 
-def cluster_regimes(features: DataFrame, regimes: int = 4, restarts: int = 8) -> DataFrame:
+def cluster_regimes(features: DataFrame, regimes: int = 4, restarts: int = 6) -> DataFrame:
     """Add `regime`, a k-means cluster of the standardized `FEATURES`; 1 is the calmest.
 
     A few wild currencies easily lead k-means astray, so the best of `restarts` fits is taken.

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ratebook.config import FX_INDEX
 from ratebook.operators.joins import balanced_join
+from ratebook.operators.ordering import sort_rows
 from ratebook.operators.versions import number_versions
-from ratebook.plans.loads.daily import rows_of_index
 from ratebook.plans.store import health, series
 from ratebook.sources.dataset import Dataset
+from ratebook.sources.store import rows_of_index
 
 
 def series_history(
@@ -18,8 +19,7 @@ def series_history(
 ) -> DataFrame:
     """Everything stored for one index, every version included, newest date first."""
     stored = rows_of_index(Dataset(spark, data_dir).observations, index_id)
-    # The item only breaks ties, so that a crowded date is sorted by several tasks.
-    return stored.orderBy(F.desc_nulls_last("data_timestamp"), "granularity_item_id")
+    return sort_rows(stored, [F.desc_nulls_last("data_timestamp")])
 
 
 def numbered_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from ratebook.functions.dates import timestamp_literal
 from ratebook.functions.tickers import DOLLAR
 from ratebook.operators.joins import balanced_join
 from ratebook.operators.quotes import daily_quotes, fill_calendar
+from ratebook.operators.skew import per_key
 from ratebook.operators.versions import current_observations, latest_versions
 from ratebook.schemas import OBSERVATION_KEY, SERIES_KEY
 from ratebook.sources import scratch
@@ -24,20 +25,7 @@ def as_known_at(observations: DataFrame, moment: datetime) -> DataFrame:
 
 def latest_values(observations: DataFrame, definitions: DataFrame, items: DataFrame) -> DataFrame:
     """The newest value of each series, its tickers, and its change since the value before."""
-    newest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("data_timestamp"))
-    # Spark applies this limit in each task too, so at most two rows per series and task move.
-    last_two = (
-        _current_values(observations)
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= 2)
-    )
-    newest, previous = F.col("age") == 1, F.col("age") == 2
-    series = last_two.groupBy(*SERIES_KEY).agg(
-        F.max(F.when(newest, F.col("data_timestamp"))).alias("data_timestamp"),
-        F.max(F.when(newest, F.col("data_value"))).alias("data_value"),
-        F.max(F.when(previous, F.col("data_timestamp"))).alias("previous_date"),
-        F.max(F.when(previous, F.col("data_value"))).alias("previous_value"),
-    )
+    series = per_key(observations, SERIES_KEY, _last_two_values)
     index_tickers = definitions.select(F.col("id").alias("index_id"), "ticker")
     item_tickers = items.select(F.col("id").alias("granularity_item_id"), "granularity1")
     labelled = balanced_join(series, index_tickers, ["index_id"], "left")
@@ -53,8 +41,25 @@ def latest_values(observations: DataFrame, definitions: DataFrame, items: DataFr
     )
 
 
+def _last_two_values(observations: DataFrame) -> DataFrame:
+    # One value per date is left by now, so the calendar bounds the window of a series.
+    newest_first = Window.partitionBy(*SERIES_KEY).orderBy(F.desc("data_timestamp"))
+    return (
+        _current_values(observations)
+        .withColumn("age", F.row_number().over(newest_first))
+        .where(F.col("age") <= 2)
+        .withColumn("previous_date", F.lead("data_timestamp").over(newest_first))
+        .withColumn("previous_value", F.lead("data_value").over(newest_first))
+        .where(F.col("age") == 1)
+    )
+
+
 def monthly_bars(observations: DataFrame) -> DataFrame:
     """The opening, highest, lowest, closing and mean value of each series in each month."""
+    return per_key(observations, SERIES_KEY, _monthly_bars)
+
+
+def _monthly_bars(observations: DataFrame) -> DataFrame:
     mean = F.avg("data_value")
     return (
         _current_values(observations)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.text import canonical_label
 from ratebook.operators.joins import side_by_side
 from ratebook.operators.unions import stack, stack_tagged
-from ratebook.schemas import RATE_KEY, RATES
+from ratebook.schemas import RATES, RATE_KEY
 from ratebook.sources.dataset import Dataset
 
 

@@ -7,9 +7,10 @@ from ratebook.config import FX_INDEX, PREVIEW_ROWS
 from ratebook.operators.joins import balanced_join
 from ratebook.operators.pairs import to_observations
 from ratebook.operators.unions import stack
-from ratebook.plans.loads.daily import last_loaded_date, rates_after, rows_of_index
+from ratebook.plans.loads.daily import last_loaded_date, rates_after
 from ratebook.plans.loads.gaps import without_stored_dates, without_stored_keys
 from ratebook.sources.dataset import Dataset
+from ratebook.sources.store import rows_of_index
 
 
 def whole_table(spark: SparkSession, data_dir: str, name: str = "indx_index_data") -> DataFrame:

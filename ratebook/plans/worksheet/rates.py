@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratebook.config import EXCLUDED_CODES, PREVIEW_ROWS
 from ratebook.functions.predicates import is_publishable
 from ratebook.functions.tickers import TO_USD, per_usd_ticker, to_usd_ticker
-from ratebook.operators.numbering import number_rows
+from ratebook.operators.ordering import number_rows, sort_rows
 from ratebook.operators.pairs import pair_quotes
 from ratebook.operators.unions import stack
 from ratebook.sources.dataset import Dataset
@@ -36,12 +36,12 @@ def rate_history(
 
 def rates_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole rate history, newest date first."""
-    return Dataset(spark, data_dir).rates.orderBy(*_newest_first())
+    return sort_rows(Dataset(spark, data_dir).rates, _newest_first())
 
 
 def newest_rates(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The newest rates across all currencies."""
-    return rates_newest_first(spark, data_dir).limit(rows)
+    return Dataset(spark, data_dir).rates.orderBy(*_newest_first()).limit(rows)
 
 
 def numbered_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Null is written as nothing and empty text as "". Spark reads both as null, unless its marker for
+# null is something that never occurs.
+_READING = {"nullValue": "\0null\0", "multiLine": True, "mode": "FAILFAST"}
 _EDITION_NAME = re.compile(r"edition-(\d+)")
 
 
@@ -38,14 +41,14 @@ def write_export(rows: DataFrame, root: str, *, partition_by: Sequence[str] = ()
 def current_edition(spark: SparkSession, root: str) -> str:
     """The folder of the newest complete export at `root`."""
     for number in sorted(_edition_numbers(spark, root), reverse=True):
-        if "_SUCCESS" in Folder(spark, _edition_folder(root, number)).names():
+        if Folder(spark, _edition_folder(root, number)).has("_SUCCESS"):
             return _edition_folder(root, number)
     raise FileNotFoundError(f"no complete export at {root}")
 
 
 def read_export(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """The rows of the current export. A row that does not fit `schema` is an error."""
-    reader = spark.read.schema(schema).options(**_FORMAT, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**_FORMAT, **_READING)
     return reader.csv(current_edition(spark, root)).select(*schema.names)
 
 

@@ -3,39 +3,54 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratebook import schemas
 from ratebook.sources import scratch
-from ratebook.sources.table import Table
+from ratebook.sources.store import STORE_PARTITIONING
+from ratebook.sources.table import Table, read_parquet
 
-# Nearly every read and every rewrite of the observations concerns a few indexes.
-PARTITIONING = {"indx_index_data": "index_id"}
+
+def read_location(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The columns of `schema` at `location`, which holds either a `Table` or plain Parquet."""
+    if Table.exists(spark, location):
+        return Table.open(spark, location).read().select(*schema.names)
+    return read_parquet(spark, location, schema)
+
+
+def create_declared_table(
+    spark: SparkSession, name: str, root: str, source: str | None = None
+) -> Table:
+    """Create the table `name` at `root`, empty or as a clone of the Parquet data at `source`."""
+    schema = schemas.BY_TABLE_NAME[name]
+    partition_by = STORE_PARTITIONING if schema == schemas.OBSERVATIONS else None
+    return Table.create(spark, root, schema, partition_by=partition_by, source=source)
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables under `folder`, each a Parquet file or folder called `<name>.parquet`."""
+    """The tables under `folder`, by the names in `schemas.BY_TABLE_NAME`.
+
+    Each is the `Table` at `<folder>/<name>` if there is one, or else the plain Parquet file or
+    folder `<folder>/<name>.parquet`.
+    """
 
     spark: SparkSession
     folder: str
 
-    def path(self, name: str) -> str:
-        """Where the table `name` lies."""
-        return f"{self.folder}/{name}.parquet"
-
     def read(self, name: str) -> DataFrame:
-        """The table `name`, which must be one of `schemas.BY_TABLE_NAME`."""
-        return self.spark.read.schema(schemas.BY_TABLE_NAME[name]).parquet(self.path(name))
-
-    def writable_copy(self, name: str, root: str | None = None) -> Table:
-        """A copy-on-write clone of a table, at `root` or else in scratch space for a dry run."""
-        return Table.create(
-            self.spark,
-            root or scratch.new_folder(self.spark, name),
-            schemas.BY_TABLE_NAME[name],
-            partition_by=PARTITIONING.get(name),
-            source=self.path(name),
-        )
+        """The rows of the table `name`."""
+        location = f"{self.folder}/{name}"
+        if Table.exists(self.spark, location):
+            return Table.open(self.spark, location).read()
+        return read_parquet(self.spark, f"{location}.parquet", schemas.BY_TABLE_NAME[name])
+
+    def writable_copy(self, name: str) -> Table:
+        """A copy-on-write clone of the table `name` in scratch space, for a dry run."""
+        location, root = f"{self.folder}/{name}", scratch.new_folder(self.spark, name)
+        if Table.exists(self.spark, location):
+            return Table.open(self.spark, location).clone(root)
+        return create_declared_table(self.spark, name, root, f"{location}.parquet")
 
     @property
     def rates(self) -> DataFrame:

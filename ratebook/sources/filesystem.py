@@ -22,6 +22,10 @@ class Folder:
         """The absolute location, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def has(self, name: str) -> bool:
+        """Whether the folder exists and has an entry called `name`."""
+        return self._fs.exists(self._hadoop.Path(self._path, name))
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._fs.isDirectory(self._path):

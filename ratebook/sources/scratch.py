@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from ratebook.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -25,8 +30,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder inside the shared one that lasts until the application ends."""
-    return Folder(spark, shared_folder(spark)).new_temporary_child(label)
+    """A new, empty folder inside the shared one. It lasts as long as the application or `scope`."""
+    return Folder(spark, _scope_folder.get() or shared_folder(spark)).new_temporary_child(label)
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside a `with` block at its end, for jobs that never stop."""
+    with Folder(spark, shared_folder(spark)).short_lived_child("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -15,7 +15,8 @@ a file is atomic; on object stores without that guarantee, run one writer per ta
 from __future__ import annotations
 
 import json
-import re
+import logging
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -28,9 +29,11 @@ from pyspark.sql.types import StructType
 from ratebook.sources.filesystem import Folder
 from ratebook.sources.literals import literal_rows
 
+_logger = logging.getLogger(__name__)
+
+_DATA_PREFIX = "data/"
 _PARTITION_COLUMN = "part"
 _ONLY_PARTITION = 0
-_MANIFEST_NAME = re.compile(r"(\d+)\.json")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -53,7 +56,7 @@ class Manifest:
         partition_by: A SQL expression that gives each row's partition as an integer.
         source: Parquet data outside the table that holds its first rows. It is only ever read.
         replaced: The partitions whose rows in `source` no longer count.
-        folders: The data folders, relative to the table's root.
+        folders: The data folders: its own relative to its root, those shared by a clone in full.
         batches: The number of the last batch that each stream has committed.
     """
 
@@ -86,27 +89,33 @@ class Table:
     ) -> Table:
         """Create a table, empty or as a copy-on-write clone of the Parquet data at `source`."""
         source_uri = Folder(spark, source).uri() if source else None
-        return cls(spark, root, 0, Manifest(schema.jsonValue(), partition_by, source_uri))._publish()
+        manifest = Manifest(schema.jsonValue(), partition_by, source_uri)
+        return cls(spark, root, 0, manifest)._publish()
+
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether there is a table at `root`."""
+        return Folder(spark, f"{root}/versions").has(_manifest_name(0))
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> Table:
-        """The newest version of the table at `root`."""
+    def open(cls, spark: SparkSession, root: str, version: int | None = None) -> Table:
+        """The table at `root` in its newest version, or as it was in an earlier `version`."""
         log = Folder(spark, f"{root}/versions")
-        manifests = [match for name in log.names() if (match := _MANIFEST_NAME.fullmatch(name))]
-        if not manifests:
-            raise FileNotFoundError(f"no table at {root}")
-        name, version = manifests[-1].group(0, 1)
-        return cls(spark, root, int(version), Manifest(**json.loads(log.read_text(name))))
+        if not log.has(_manifest_name(version or 0)):
+            raise FileNotFoundError(f"no table with version {version or 0} at {root}")
+        if version is None:
+            version = _newest_version(log)
+        manifest = Manifest(**json.loads(log.read_text(_manifest_name(version))))
+        return cls(spark, root, version, manifest)
 
     @classmethod
     def open_or_create(
         cls, spark: SparkSession, root: str, schema: StructType, *, partition_by: str | None = None
     ) -> Table:
         """The table at `root`, created empty if there is none."""
-        try:
+        if cls.exists(spark, root):
             return cls.open(spark, root)
-        except FileNotFoundError:
-            return cls.create(spark, root, schema, partition_by=partition_by)
+        return cls.create(spark, root, schema, partition_by=partition_by)
 
     @property
     def schema(self) -> StructType:
@@ -117,14 +126,19 @@ class Table:
         """The newest version of this table."""
         return self.open(self.spark, self.root)
 
+    def clone(self, root: str) -> Table:
+        """A new table at `root` that shares this version's files and changes independently."""
+        original = Folder(self.spark, self.root).uri()
+        shared = [_locate(original, folder) for folder in self.manifest.folders]
+        return Table(self.spark, root, 0, replace(self.manifest, folders=shared))._publish()
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of `partitions`; the folders of other partitions are not listed."""
         wanted = None if partitions is None else set(partitions)
         folders = [f for f in self.manifest.folders if wanted is None or _partition_of(f) in wanted]
         if self.manifest.source is None:
             return self._read_folders(folders)
-        rows = self.spark.read.schema(self.schema).parquet(self.manifest.source)
-        rows = rows.select(*self.schema.names)
+        rows = read_parquet(self.spark, self.manifest.source, self.schema)
         if self.manifest.replaced:
             rows = rows.where(~self._partition().isin(self.manifest.replaced))
         if wanted is not None:
@@ -140,6 +154,15 @@ class Table:
         """The partitions that `rows` fall into: one number for each folder a write would make."""
         return sorted(row[0] for row in rows.select(self._partition()).distinct().collect())
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version does not read: replaced ones and unfinished writes.
+
+        They can be removed once no writer is running and no reader or clone needs an old version.
+        """
+        writes = Folder(self.spark, f"{self.root}/{_DATA_PREFIX}").names()
+        on_disk = {f for write in writes for f in self._folders_of_write(_DATA_PREFIX + write)}
+        return sorted(_locate(self.root, f) for f in on_disk.difference(self.manifest.folders))
+
     def has_committed(self, batch: Batch) -> bool:
         """Whether this version already holds the effect of `batch`."""
         return batch.number <= self.manifest.batches.get(batch.stream, -1)
@@ -154,16 +177,24 @@ class Table:
         return self._commit(self.manifest, self._write(rows, rebalance), batch)
 
     def replace_partitions(
-        self, partitions: Collection[int], rows: DataFrame, *, batch: Batch | None = None
+        self,
+        partitions: Collection[int],
+        rows: DataFrame,
+        *,
+        rebalance: bool = True,
+        batch: Batch | None = None,
     ) -> Table:
-        """Drop the content of `partitions` and add `rows`, which may fall into any partition."""
+        """Drop the content of `partitions` and add `rows`, which may fall into any partition.
+
+        Rows that come straight from this table, without a shuffle, need no `rebalance`.
+        """
         dropped = set(partitions)
         kept = replace(
             self.manifest,
             folders=[f for f in self.manifest.folders if _partition_of(f) not in dropped],
             replaced=sorted(dropped.union(self.manifest.replaced)) if self.manifest.source else [],
         )
-        return self._commit(kept, self._write(rows, rebalance=True), batch)
+        return self._commit(kept, self._write(rows, rebalance), batch)
 
     def overwrite(self, rows: DataFrame, *, batch: Batch | None = None) -> Table:
         """Make `rows` the whole content of the table."""
@@ -177,7 +208,7 @@ class Table:
         if not folders:
             return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return reader.parquet(*(_locate(self.root, folder) for folder in folders))
 
     def _write(self, rows: DataFrame, rebalance: bool) -> list[str]:
         """Write `rows` where no reader looks yet, and return the new folders."""
@@ -188,11 +219,13 @@ class Table:
         if rebalance and self.manifest.partition_by:
             # Adaptive execution merges small partitions and splits large ones over many tasks.
             rows = rows.hint("rebalance", _PARTITION_COLUMN)
-        written = f"data/{uuid4().hex}"
+        written = _DATA_PREFIX + uuid4().hex
         rows.write.partitionBy(_PARTITION_COLUMN).parquet(f"{self.root}/{written}")
+        return sorted(self._folders_of_write(written), key=_partition_of)
+
+    def _folders_of_write(self, written: str) -> list[str]:
         names = Folder(self.spark, f"{self.root}/{written}").names()
-        folders = [f"{written}/{n}" for n in names if n.startswith(f"{_PARTITION_COLUMN}=")]
-        return sorted(folders, key=_partition_of)
+        return [f"{written}/{name}" for name in names if name.startswith(f"{_PARTITION_COLUMN}=")]
 
     def _commit(self, kept: Manifest, written: list[str], batch: Batch | None) -> Table:
         batches = {**kept.batches, batch.stream: batch.number} if batch else kept.batches
@@ -207,9 +240,31 @@ class Table:
             log.publish_text(f"{self.version:010d}.json", json.dumps(asdict(self.manifest)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} already has version {self.version}") from error
+        _logger.info("%s is now at version %d", self.root, self.version)
         return self
 
 
+def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Plain Parquet with the columns of `schema` in order, even if folders hold some of them."""
+    return spark.read.schema(schema).parquet(location).select(*schema.names)
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _newest_version(log: Folder) -> int:
+    """Versions have no gaps, so a few probes find the last one in a log too long to list."""
+    beyond = 1
+    while log.has(_manifest_name(beyond)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, key=lambda v: not log.has(_manifest_name(v))) - 1
+
+
+def _locate(root: str, folder: str) -> str:
+    return f"{root}/{folder}" if folder.startswith(_DATA_PREFIX) else folder
+
+
 def _partition_of(folder: str) -> int:
     try:
         return int(folder.rpartition("=")[2])

@@ -17,6 +17,7 @@ from ratebook.functions.dates import time_slot
 from ratebook.operators.joins import balanced_join
 from ratebook.operators.unions import stack
 from ratebook.schemas import RATE_KEY
+from ratebook.sources import scratch
 from ratebook.sources.table import Batch, Table
 from ratebook.streaming.messages import first_deliveries
 from ratebook.streaming.runner import for_each_batch
@@ -70,11 +71,11 @@ def corrections(arrived: DataFrame, known: DataFrame, within: timedelta) -> Data
     They do if they give different dollar rates for one currency and date, and the later was sent
     strictly after the earlier and at most `within` after it.
     """
-    everything = stack(
-        arrived.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False))
+    messages = _disputed(
+        stack(arrived.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False)))
     )
-    new = _in_cells(everything.where("is_new"), "new", within)
-    other = _in_cells(everything, "other", within)
+    new = _in_cells(messages.where("is_new"), "new", within)
+    other = _in_cells(messages, "other", within)
 
     # Cells are matched before messages, so equal rates and distant times are never paired.
     new_cell, other_cell = new.columns[:-1], other.columns[:-1]
@@ -100,6 +101,14 @@ def corrections(arrived: DataFrame, known: DataFrame, within: timedelta) -> Data
     )
 
 
+def _disputed(messages: DataFrame) -> DataFrame:
+    """The few messages whose currency and date were sent with more than one rate."""
+    differ = F.min("exch_rate_usd") < F.max("exch_rate_usd")
+    keys = messages.groupBy(*RATE_KEY).agg(differ.alias("differ")).where("differ")
+    disputed = balanced_join(messages, scratch.materialize(keys, "disputes"), RATE_KEY, "semi")
+    return scratch.materialize(disputed, "disputed-messages")
+
+
 def _in_cells(messages: DataFrame, role: str, within: timedelta) -> DataFrame:
     """Each message as the struct `role`, after its cell: currency, date, rate and time slot."""
     return messages.select(

@@ -8,8 +8,9 @@ from ratebook.config import FX_INDEX, RateIndex
 from ratebook.operators.pairs import to_observations
 from ratebook.operators.unions import stack
 from ratebook.operators.versions import latest_versions, stamp
-from ratebook.plans.loads.daily import rates_after, rows_of_index
+from ratebook.plans.loads.daily import rates_after
 from ratebook.schemas import OBSERVATIONS
+from ratebook.sources.store import rows_of_index
 from ratebook.sources.table import Batch, Table
 from ratebook.streaming.runner import into_folder, into_table
 

@@ -28,16 +28,16 @@ def hourly_figures(feed: DataFrame) -> DataFrame:
     distinct values, so each currency's first appearance in an hour becomes a row to count. That is
     exact, and no state entry grows with a busy hour.
     """
-    judged = feed.select(
+    flagged = feed.select(
         "message_id",
         "iso_currency",
         hour_start("sent_at").alias("hour_start"),
         (F.col("rate_date") < F.col("sent_at").cast("date")).alias("is_late"),
         F.greatest(*map(F.isnull, schemas.RATES.names)).alias("is_incomplete"),
     )
-    appearances = judged.select("hour_start", "iso_currency").dropna().distinct()
+    appearances = flagged.select("hour_start", "iso_currency").dropna().distinct()
     return (
-        stack(first_deliveries(judged.drop("iso_currency")), appearances)
+        stack(first_deliveries(flagged.drop("iso_currency")), appearances)
         .groupBy("hour_start")
         .agg(
             F.count("message_id").alias("messages"),

@@ -47,7 +47,8 @@ def for_each_batch(
 
     def run(rows: DataFrame, number: int) -> None:
         stream_id = json.loads(Folder(spark, checkpoint).read_text("metadata"))["id"]
-        with Folder(spark, scratch.shared_folder(spark)).short_lived_child("batch") as folder:
+        with scratch.scope(spark):
+            folder = scratch.new_folder(spark, "batch")
             rows.write.mode("append").parquet(folder)
             handle(spark.read.schema(rows.schema).parquet(folder), Batch(stream_id, number))
 
