@@ -18,8 +18,9 @@ from ratebook.plans.loads import by_name, gaps
 from ratebook.plans.loads.catch_up import run_catch_up
 from ratebook.plans.loads.daily import run_daily_update
 from ratebook.plans.loads.database import run_database_update
+from ratebook.plans.loads.revisions import load_revised_values
 from ratebook.plans.maintenance import rewrites
-from ratebook.sources.dataset import create_declared_table, read_location
+from ratebook.sources.dataset import create_declared_table, read_location, require_columns
 from ratebook.sources.jdbc import Database
 from ratebook.sources.table import Table
 from ratebook.streaming import corrections, loads, messages, monitor, runner, sessions
@@ -31,6 +32,7 @@ GAP_LOADS = {
     "keys": gaps.load_missing_keys,
     "dates": gaps.load_missing_dates,
     "history": gaps.load_earlier_history,
+    "revisions": load_revised_values,
 }
 FEED_JOBS = {
     "messages": messages.land_messages,
@@ -45,6 +47,8 @@ def create_table(
     spark: SparkSession, *, table: str, output: str, source: str | None = None
 ) -> None:
     """Create a table that the jobs can write to, empty or on top of existing Parquet data."""
+    if source is not None:
+        require_columns(spark, source, schemas.BY_TABLE_NAME[table])
     create_declared_table(spark, table, output, source)
 
 
@@ -112,7 +116,7 @@ def fill_gaps(
     target: str,
     index: RateIndex = FX_INDEX,
 ) -> None:
-    """Append missing keys, wholly missing dates, or the earlier history of new pairs."""
+    """Append missing keys, wholly missing dates, the history of new pairs, or revised values."""
     GAP_LOADS[missing](
         read_location(spark, rates, schemas.RATES),
         read_location(spark, items, schemas.ITEMS),

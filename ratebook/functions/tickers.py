@@ -39,6 +39,14 @@ def pair_ticker(code: Column | str, direction: Column) -> Column:
     return F.when(direction == TO_USD, to_usd_ticker(code)).otherwise(per_usd_ticker(code))
 
 
+def pair_code(ticker: Column, direction: Column) -> Column:
+    """The code whose `pair_ticker` in `direction` is `ticker`, or null if there is none."""
+    length = F.length(ticker) - len(DOLLAR)
+    to_usd = (direction == TO_USD) & ticker.endswith(DOLLAR)
+    per_usd = (direction == PER_USD) & ticker.startswith(DOLLAR)
+    return F.when(to_usd, F.left(ticker, length)).when(per_usd, F.right(ticker, length))
+
+
 def leading_code(ticker: Column | str) -> Column:
     """The three capitals A-Z with which a ticker begins, or null."""
     return F.regexp_substr(ticker, F.lit("^[A-Z]{3}"))

@@ -2,37 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.config import RateIndex
 from ratebook.functions.predicates import is_publishable
-from ratebook.functions.tickers import PER_USD, TO_USD, pair_ticker
+from ratebook.functions.tickers import PER_USD, TO_USD, pair_code, pair_ticker
 from ratebook.operators.joins import balanced_join
+from ratebook.schemas import RATES
 
 
 def both_directions(rows: DataFrame) -> DataFrame:
     """Each row twice, with its `direction` and its currency's ticker as `granularity1`."""
-    doubled = rows.withColumn("direction", F.explode(F.array(F.lit(TO_USD), F.lit(PER_USD))))
-    return doubled.withColumn("granularity1", pair_ticker("iso_currency", F.col("direction")))
+    ticker = pair_ticker("iso_currency", F.col("direction"))
+    return _once_per_direction(rows).withColumn("granularity1", ticker)
 
 
 def pair_quotes(rates: DataFrame) -> DataFrame:
-    """Two quotes per rate row, in one scan, with that direction's rate as `data_value`.
-
-    Both rates are the vendor's own. Neither is derived from the other, and null stays null.
-    """
-    rate = F.when(F.col("direction") == TO_USD, F.col("exch_rate_usd")).otherwise(
-        F.col("exch_rate_per_usd")
-    )
-    quotes = both_directions(rates).withColumn("data_value", rate)
+    """Two quotes per rate row, in one scan, with that direction's rate as `data_value`."""
+    quotes = both_directions(rates).withColumn("data_value", _rate_of_direction())
     return quotes.drop("exch_rate_usd", "exch_rate_per_usd")
 
 
-def level_tickers(items: DataFrame, level_id: int) -> DataFrame:
-    """`granularity1` and `granularity_item_id` of each catalog item on one level."""
-    on_level = items.where(F.col("granularity_level_id") == level_id)
-    return on_level.select("granularity1", F.col("id").alias("granularity_item_id"))
+def items_on_level(items: DataFrame, level_id: int) -> DataFrame:
+    """The catalog items of one level."""
+    return items.where(F.col("granularity_level_id") == level_id)
 
 
 def to_observations(
@@ -42,17 +36,30 @@ def to_observations(
 
     Excluded currencies and tickers that the catalog lacks drop out; repeated rows stay repeated.
     The columns `keep` are carried over from `rates`, which may be a stream.
+
+    The catalog's tickers are taken apart, rather than two being built for each rate. So a rate row
+    is looked up, or shuffled, once, and the join itself turns it into its two directions.
     """
-    quotes = pair_quotes(rates.where(is_publishable(index.excluded)))
-    matched = balanced_join(
-        quotes.select("granularity1", "rate_date", "data_value", *keep),
-        level_tickers(items, index.level_id),
-        ["granularity1"],
+    series = _once_per_direction(items_on_level(items, index.level_id)).select(
+        pair_code(F.col("granularity1"), F.col("direction")).alias("iso_currency"),
+        "direction",
+        F.col("id").alias("granularity_item_id"),
     )
-    return matched.select(
+    publishable = rates.where(is_publishable(index.excluded)).select(*RATES.names, *keep)
+    return balanced_join(publishable, series.dropna(), ["iso_currency"]).select(
         F.lit(index.index_id).cast("bigint").alias("index_id"),
         "granularity_item_id",
         F.col("rate_date").alias("data_timestamp"),
-        "data_value",
+        _rate_of_direction().alias("data_value"),
         *keep,
     )
+
+
+def _once_per_direction(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("direction", F.explode(F.lit([TO_USD, PER_USD])))
+
+
+def _rate_of_direction() -> Column:
+    """The vendor's own figure, even null. One direction is never derived from the other."""
+    to_usd, per_usd = F.col("exch_rate_usd"), F.col("exch_rate_per_usd")
+    return F.when(F.col("direction") == TO_USD, to_usd).otherwise(per_usd)

@@ -62,14 +62,26 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def per_key(
-    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Callable[[DataFrame], DataFrame],
+    *,
+    in_key_order: bool = False,
 ) -> DataFrame:
-    """Apply `steps`, several aggregations and windows that each stay within `keys`.
+    """Apply `steps`, aggregations and windows that each stay within `keys`.
 
     Ordinary keys are shuffled once, after which all steps run in place. Hot keys are left to
     Spark's own plan, which shuffles for each step but aggregates before it does.
+
+    Args:
+        in_key_order: Give each task a range of keys, so that the result can be written to
+            partitions by the first key without another shuffle.
     """
+
+    def shuffled_once(ordinary: DataFrame) -> DataFrame:
+        return ordinary.repartitionByRange(*keys) if in_key_order else ordinary.repartition(*keys)
+
     is_hot = hot_key_condition(rows, keys)
     if is_hot is None:
-        return steps(rows.repartition(*keys))
-    return steps(rows.where(~is_hot).repartition(*keys)).unionByName(steps(rows.where(is_hot)))
+        return steps(shuffled_once(rows))
+    return steps(shuffled_once(rows.where(~is_hot))).unionByName(steps(rows.where(is_hot)))

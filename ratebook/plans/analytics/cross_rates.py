@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.operators.joins import balanced_join
 from ratebook.operators.quotes import daily_quotes
+from ratebook.sources import scratch
 
 
 def against_base(rates: DataFrame, base: str) -> DataFrame:
@@ -15,9 +17,8 @@ def against_base(rates: DataFrame, base: str) -> DataFrame:
     base_quotes = daily_quotes(rates.where(is_base)).select(
         "rate_date", F.col("rate").alias("base_rate")
     )
-    # One currency, one row per day: the calendar bounds this broadcast.
-    paired = daily_quotes(rates.where(~is_base)).join(F.broadcast(base_quotes), "rate_date")
-    return paired.select(
+    base_quotes = scratch.materialize(base_quotes, "base-quotes")
+    return balanced_join(daily_quotes(rates.where(~is_base)), base_quotes, ["rate_date"]).select(
         "iso_currency",
         "rate_date",
         (F.col("rate") / F.col("base_rate")).alias("to_base"),

@@ -7,9 +7,9 @@ from ratebook.config import FX_INDEX, RateIndex
 from ratebook.functions.predicates import is_publishable
 from ratebook.functions.tickers import TO_USD
 from ratebook.operators.joins import balanced_join
-from ratebook.operators.pairs import both_directions
+from ratebook.operators.pairs import both_directions, items_on_level
 from ratebook.operators.unions import stack
-from ratebook.plans.catalog.entries import items_on_level, pair_entries, publishable_currencies
+from ratebook.plans.catalog.entries import pair_entries, publishable_currencies
 
 
 def rates_of_active_currencies(

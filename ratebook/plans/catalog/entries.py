@@ -10,11 +10,6 @@ from ratebook.operators.pairs import both_directions
 from ratebook.sources.working_table import WorkingTable
 
 
-def items_on_level(items: DataFrame, level_id: int) -> DataFrame:
-    """The catalog items of one level."""
-    return items.where(F.col("granularity_level_id") == level_id)
-
-
 def publishable_currencies(currencies: DataFrame, index: RateIndex = FX_INDEX) -> DataFrame:
     """The code and name of each active currency that `index` does not exclude."""
     wanted = currencies.where(is_active() & is_publishable(index.excluded))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratebook.config import DRAFT_INDEX, FX_INDEX, PSEUDO_CURRENCIES
 from ratebook.functions.predicates import has_real_name, is_active
 from ratebook.functions.tickers import leading_code
+from ratebook.operators.pairs import items_on_level
 from ratebook.operators.unions import stack
 from ratebook.plans.catalog import coverage, entries
 from ratebook.plans.catalog.registration import register_pairs
@@ -64,7 +65,7 @@ def catalog_lookup(
     """The items of one level and the item with one id; `lookup` says which of the two found it."""
     items = Dataset(spark, data_dir).items
     found = stack(
-        entries.items_on_level(items, level_id).withColumn("lookup", F.lit("level")),
+        items_on_level(items, level_id).withColumn("lookup", F.lit("level")),
         items.where(F.col("id") == item_id).withColumn("lookup", F.lit("id")),
     )
     return found.select(

@@ -11,7 +11,8 @@ from ratebook.functions.text import match_key
 from ratebook.functions.tickers import TO_USD
 from ratebook.operators.joins import balanced_join
 from ratebook.operators.ordering import number_rows
-from ratebook.plans.catalog.entries import items_on_level, pair_entries
+from ratebook.operators.pairs import items_on_level
+from ratebook.plans.catalog.entries import pair_entries
 from ratebook.sources.literals import literal_rows
 from ratebook.sources.table import Table
 

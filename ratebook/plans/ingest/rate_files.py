@@ -69,12 +69,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_rate_files(spark: SparkSession, inbox: str, output: str) -> IngestedFiles:
+def ingest_rate_files(
+    spark: SparkSession, inbox: str, output: str, *, files_per_batch: int = 10_000
+) -> IngestedFiles:
     """Store the files in `inbox` that no earlier run with the same `output` has stored.
 
     Good lines go to the table `<output>/rates` and bad ones to `<output>/quarantined`. Spark's
     file stream remembers the files, so old ones are not even opened. Each table records the
-    batches that it holds, so a run that stops between the two writes doubles nothing.
+    batches that it holds, so a run that stops between the two writes doubles nothing. A name
+    that begins with a dot or an underscore marks a file that is still being uploaded.
     """
     rates = Table.open_or_create(spark, f"{output}/rates", FILED_RATES)
     quarantined = Table.open_or_create(spark, f"{output}/quarantined", REJECTED_LINES)
@@ -87,8 +90,7 @@ def ingest_rate_files(spark: SparkSession, inbox: str, output: str) -> IngestedF
 
     # Spark gives the name as part of a URI, where a plus sign stands for itself.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    lines = spark.readStream.text(inbox).select(
-        file_name.alias("file_name"), F.col("value").alias("line_text")
-    )
+    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(inbox)
+    lines = files.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
     drain(spark, for_each_batch(parse_lines(lines), store, f"{output}/checkpoint"))
     return IngestedFiles(rates.latest(), quarantined.latest())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ratebook.config import FX_INDEX, RateIndex
 from ratebook.functions.predicates import is_publishable
 from ratebook.operators.joins import balanced_join
-from ratebook.operators.pairs import both_directions, level_tickers, to_observations
+from ratebook.operators.pairs import both_directions, items_on_level, to_observations
 from ratebook.operators.unions import stack, with_row
 from ratebook.plans.catalog.coverage import quoted_tickers
 from ratebook.plans.loads.daily import last_loaded_date, rates_after
@@ -21,7 +21,7 @@ def dropped_tickers(
 ) -> DataFrame:
     """The tickers that the next daily run would silently drop because the catalog lacks them."""
     incoming = quoted_tickers(rates_after(rates, last_loaded_date(observations, index)), index)
-    known = level_tickers(items, index.level_id)
+    known = items_on_level(items, index.level_id)
     unknown = balanced_join(incoming, known, ["granularity1"], "anti")
     return unknown.select("granularity1").distinct()
 
@@ -45,7 +45,7 @@ def account_for_quotes(
         F.count("*").alias("quotes")
     )
     entries = (
-        level_tickers(items, index.level_id)
+        items_on_level(items, index.level_id)
         .groupBy("granularity1")
         .agg(F.count("*").alias("entries"))
     )

@@ -9,8 +9,9 @@ from ratebook import schemas
 from ratebook.config import DRAFT_INDEX, RateIndex
 from ratebook.functions.text import match_key
 from ratebook.operators.joins import balanced_join
+from ratebook.operators.pairs import items_on_level
 from ratebook.operators.versions import stamp
-from ratebook.plans.catalog.entries import items_on_level, publishable_currencies
+from ratebook.plans.catalog.entries import publishable_currencies
 from ratebook.sources import scratch
 from ratebook.sources.table import Table
 from ratebook.sources.working_table import WorkingTable

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ratebook import schemas
 from ratebook.config import FX_INDEX, RateIndex
+from ratebook.operators.joins import balanced_join
 from ratebook.operators.pairs import to_observations
 from ratebook.operators.unions import stack
 from ratebook.operators.versions import stamp
@@ -49,8 +50,7 @@ def run_catch_up(
     first_mark = last_loaded_date(read_indexes(target, [index.index_id]), index)
     marks = scratch.materialize(_marks(messages, offered, first_mark), "marks")
 
-    # One row per day: the calendar bounds this broadcast.
-    marked = offered.join(F.broadcast(marks), "run_date")
+    marked = balanced_join(offered, marks, ["run_date"])
     is_new = F.col("data_timestamp") > F.col("mark_before")
     appended = marked.where(is_new).select(*schemas.OBSERVATION_KEY, "data_value")
     counts = marked.groupBy("run_date").agg(

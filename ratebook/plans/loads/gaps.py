@@ -1,6 +1,6 @@
 """Loads that fetch what the daily job leaves behind its mark.
 
-Each only appends, so none picks up a revised value, and each appends nothing when run again.
+Each appends nothing when run again. None changes a stored value; `revisions` does that.
 """
 
 from datetime import datetime
@@ -26,10 +26,8 @@ def without_stored_keys(observations: DataFrame, stored: DataFrame) -> DataFrame
 
 def without_stored_dates(rates: DataFrame, stored: DataFrame) -> DataFrame:
     """The dated `rates` whose date occurs in no row of `stored`."""
-    # One row per day: the calendar bounds this broadcast, however large the store is.
     dates = stored.select(F.col("data_timestamp").alias("rate_date")).distinct()
-    absent = _dated(rates).join(F.broadcast(dates), "rate_date", "anti")
-    return absent.select(*rates.columns)
+    return balanced_join(_dated(rates), scratch.materialize(dates, "dates"), ["rate_date"], "anti")
 
 
 def load_missing_keys(

@@ -13,6 +13,7 @@ from ratebook.operators.unions import stack
 from ratebook.plans.loads import audit, by_name, gaps
 from ratebook.plans.loads.catch_up import run_catch_up
 from ratebook.plans.loads.daily import run_daily_update
+from ratebook.plans.loads.revisions import load_revised_values
 from ratebook.sources import scratch
 from ratebook.sources.dataset import Dataset
 from ratebook.sources.store import create_store
@@ -55,6 +56,12 @@ def new_ticker_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.written_since(before).drop("createdate")
 
 
+def load_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new versions that loading the vendor's changed values appends."""
+    before, after = _rehearse(load_revised_values, Dataset(spark, data_dir))
+    return after.written_since(before).drop("createdate")
+
+
 def daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of loading the whole feed, day by day, into an empty store."""
     data = Dataset(spark, data_dir)

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from ratebook.config import FX_INDEX, RateIndex
 from ratebook.functions.tickers import tickers_of
 from ratebook.operators.joins import balanced_join
+from ratebook.operators.pairs import items_on_level
+from ratebook.operators.skew import per_key
 from ratebook.operators.unions import stack
 from ratebook.operators.versions import latest_versions, stamp
-from ratebook.plans.catalog.entries import items_on_level
 from ratebook.plans.ingest.staged import convert, sort_batch
+from ratebook.schemas import SERIES_KEY
 from ratebook.sources.store import read_indexes
 from ratebook.sources.table import Table
 
@@ -24,7 +26,8 @@ from ratebook.sources.table import Table
 def keep_latest_versions(target: Table, listed_indexes: DataFrame) -> Table:
     """Delete all but the newest version of each observation in the listed indexes."""
     listed = _listed(target, listed_indexes)
-    return target.replace_partitions(listed, latest_versions(read_indexes(target, listed)))
+    winners = _winners(read_indexes(target, listed))
+    return target.replace_partitions(listed, winners, rebalance=False)
 
 
 def merge_observations(target: Table, batch: DataFrame, listed_indexes: DataFrame) -> Table:
@@ -34,8 +37,9 @@ def merge_observations(target: Table, batch: DataFrame, listed_indexes: DataFram
     """
     listed = _listed(target, listed_indexes)
     is_listed = F.col("index_id").isin(listed)
-    winners = latest_versions(stack(read_indexes(target, listed), batch.where(is_listed)))
-    return target.replace_partitions(listed, stack(winners, batch.where(~is_listed)))
+    winners = _winners(stack(read_indexes(target, listed), batch.where(is_listed)))
+    unlisted = batch.where(~is_listed).hint("rebalance", "index_id")
+    return target.replace_partitions(listed, stack(winners, unlisted), rebalance=False)
 
 
 def merge_staged_batch(
@@ -72,5 +76,10 @@ def compact(target: Table, partitions: Collection[int]) -> Table:
     return target.replace_partitions(partitions, target.read(partitions))
 
 
+def _winners(observations: DataFrame) -> DataFrame:
+    """The newest versions. The shuffle that finds them also lays them out, series by series."""
+    return per_key(observations, SERIES_KEY, latest_versions, in_key_order=True)
+
+
 def _listed(target: Table, listed_indexes: DataFrame) -> list[int]:
     return target.partitions_of(listed_indexes.where(F.col("index_id").isNotNull()))

@@ -105,9 +105,9 @@ def _expectations(rates: DataFrame) -> DataFrame:
     moves = F.count(ordinary_own).over(currency)
     observed = F.coalesce(F.percentile(ordinary_own, 0.9).over(currency) / _NORMAL_P90, F.lit(0.0))
 
-    # One row per day: the calendar bounds this broadcast.
+    market = scratch.materialize(_common_moves(returns), "common-moves")
     return (
-        returns.join(F.broadcast(_common_moves(returns)), "rate_date")
+        balanced_join(returns, market, ["rate_date"])
         .withColumn("followed", F.coalesce(exposure, F.lit(0.0)) * F.col("common_level"))
         .withColumn("own_level", F.ln("rate") - F.col("followed"))
         .withColumn("own_move", own_move)

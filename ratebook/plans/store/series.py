@@ -91,8 +91,8 @@ def convert_dollar_series(
     in_force = scratch.materialize(fill_calendar(quotes).drop("iso_currency"), "rates-in-force")
     # The last rate stays in force for all later dates.
     day = F.least("data_timestamp", F.lit(in_force.agg(F.max("calendar_date")).first()[0]))
-    # One currency, one row per day: the calendar bounds this broadcast.
-    return current.join(F.broadcast(in_force), day == F.col("calendar_date"), "left").select(
+    on_calendar = current.withColumn("calendar_date", day)
+    return balanced_join(on_calendar, in_force, ["calendar_date"], "left").select(
         *OBSERVATION_KEY,
         "data_value",
         F.col("quoted_on").alias("rate_date"),

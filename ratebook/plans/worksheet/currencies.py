@@ -8,7 +8,7 @@ from ratebook.config import EXCLUSION_REASONS, FX_INDEX
 from ratebook.functions import tickers
 from ratebook.functions.predicates import has_real_name, is_active
 from ratebook.operators.joins import balanced_join
-from ratebook.operators.pairs import level_tickers, to_observations
+from ratebook.operators.pairs import items_on_level, to_observations
 from ratebook.plans.catalog.coverage import quoted_tickers
 from ratebook.plans.catalog.entries import currency_entries
 from ratebook.plans.loads.by_name import history_by_name, match_names
@@ -80,7 +80,7 @@ def resolved_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncatalogued_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that the vendor has ever quoted and the catalog lacks."""
     data = Dataset(spark, data_dir)
-    known = level_tickers(data.items, FX_INDEX.level_id)
+    known = items_on_level(data.items, FX_INDEX.level_id)
     return balanced_join(quoted_tickers(data.rates), known, ["granularity1"], "anti")
 
 

@@ -3,14 +3,17 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Applied unless the cluster or the caller has chosen another value.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Small shuffles that feed windows or many output folders still get all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than small queries take to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -22,14 +25,19 @@ DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with `DEFAULTS`, overridden by `settings`.
-
-    Without `master`, the one given to spark-submit applies.
-    """
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
+    """Start a session. Without `master`, the one given to spark-submit applies."""
+    builder = SparkSession.builder.appName("ratebook").config(map=STARTUP_SETTINGS)
     if master is not None:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("ratebook").config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in still_unset(spark, SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def still_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of `settings` for which nobody has given the session a value."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager

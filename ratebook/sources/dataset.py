@@ -15,9 +15,17 @@ def read_location(spark: SparkSession, location: str, schema: StructType) -> Dat
     """The columns of `schema` at `location`, which holds either a `Table` or plain Parquet."""
     if Table.exists(spark, location):
         return Table.open(spark, location).read().select(*schema.names)
+    require_columns(spark, location, schema)
     return read_parquet(spark, location, schema)
 
 
+def require_columns(spark: SparkSession, location: str, schema: StructType) -> None:
+    """Refuse Parquet data that lacks a column of `schema`; Spark would read it as all null."""
+    present = {name.lower() for name in spark.read.parquet(location).columns}
+    if lacking := [name for name in schema.names if name not in present]:
+        raise ValueError(f"{location} lacks the columns {lacking}")
+
+
 def create_declared_table(
     spark: SparkSession, name: str, root: str, source: str | None = None
 ) -> Table:

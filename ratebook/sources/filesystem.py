@@ -59,19 +59,19 @@ class Folder:
                 raise FileExistsError(final.toString()) from error
             raise
 
-    def new_temporary_child(self, label: str) -> str:
-        """Create a uniquely named subfolder that lasts until the application ends."""
+    def new_child(self, label: str, *, until_exit: bool = False) -> str:
+        """Create a uniquely named subfolder, which with `until_exit` goes with the application."""
         child = self._hadoop.Path(self._path, f"{label}-{uuid4().hex}")
         self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
+        if until_exit:
+            self._fs.deleteOnExit(child)
         return child.toString()
 
     @contextmanager
     def short_lived_child(self, label: str) -> Iterator[str]:
         """Create a uniquely named subfolder that lasts until the `with` block ends."""
-        child = self._hadoop.Path(self._path, f"{label}-{uuid4().hex}")
-        self._fs.mkdirs(child)
+        child = self.new_child(label)
         try:
-            yield child.toString()
+            yield child
         finally:
-            self._fs.delete(child, True)
+            self._fs.delete(self._hadoop.Path(child), True)

@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,13 +26,16 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(Folder(spark, tempfile.gettempdir()).new_temporary_child("ratebook"))
+    on_this_machine = Folder(spark, Path(tempfile.gettempdir()).as_uri())
+    context.setCheckpointDir(on_this_machine.new_child("ratebook", until_exit=True))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder inside the shared one. It lasts as long as the application or `scope`."""
-    return Folder(spark, _scope_folder.get() or shared_folder(spark)).new_temporary_child(label)
+    if scope_folder := _scope_folder.get():
+        return Folder(spark, scope_folder).new_child(label)
+    return Folder(spark, shared_folder(spark)).new_child(label, until_exit=True)
 
 
 @contextmanager

@@ -101,10 +101,12 @@ class Table:
     def open(cls, spark: SparkSession, root: str, version: int | None = None) -> Table:
         """The table at `root` in its newest version, or as it was in an earlier `version`."""
         log = Folder(spark, f"{root}/versions")
-        if not log.has(_manifest_name(version or 0)):
-            raise FileNotFoundError(f"no table with version {version or 0} at {root}")
-        if version is None:
-            version = _newest_version(log)
+        newest = _newest_version(log)
+        if newest < 0:
+            raise FileNotFoundError(f"no table has been created at {root}")
+        version = newest if version is None else version
+        if not 0 <= version <= newest:
+            raise ValueError(f"{root} has the versions 0 to {newest}, not {version}")
         manifest = Manifest(**json.loads(log.read_text(_manifest_name(version))))
         return cls(spark, root, version, manifest)
 
@@ -231,6 +233,7 @@ class Table:
         batches = {**kept.batches, batch.stream: batch.number} if batch else kept.batches
         manifest = replace(kept, folders=kept.folders + written, batches=batches)
         if manifest == self.manifest:
+            _logger.info("%s stays at version %d: nothing to write", self.root, self.version)
             return self
         return replace(self, version=self.version + 1, manifest=manifest)._publish()
 
@@ -254,7 +257,7 @@ def _manifest_name(version: int) -> str:
 
 
 def _newest_version(log: Folder) -> int:
-    """Versions have no gaps, so a few probes find the last one in a log too long to list."""
+    """Versions have no gaps, so a few probes find the last one, or -1, in a log of any length."""
     beyond = 1
     while log.has(_manifest_name(beyond)):
         beyond *= 2

@@ -102,8 +102,8 @@ def corrections(arrived: DataFrame, known: DataFrame, within: timedelta) -> Data
 
 
 def _disputed(messages: DataFrame) -> DataFrame:
-    """The few messages whose currency and date were sent with more than one rate."""
-    differ = F.min("exch_rate_usd") < F.max("exch_rate_usd")
+    """The few messages whose currency and date have a new message and more than one rate."""
+    differ = F.bool_or("is_new") & (F.min("exch_rate_usd") < F.max("exch_rate_usd"))
     keys = messages.groupBy(*RATE_KEY).agg(differ.alias("differ")).where("differ")
     disputed = balanced_join(messages, scratch.materialize(keys, "disputes"), RATE_KEY, "semi")
     return scratch.materialize(disputed, "disputed-messages")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ratebook.session import session_settings
+from ratebook.session import session_settings, still_unset
 from ratebook.sources import scratch
 from ratebook.sources.filesystem import Folder
 from ratebook.sources.table import Batch, Table
@@ -82,6 +82,5 @@ def follow(spark: SparkSession, writer: DataStreamWriter, interval: str) -> Stre
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with session_settings(spark, unset):
+    with session_settings(spark, still_unset(spark, _STATE_SETTINGS)):
         return writer.start()

@@ -111,7 +111,7 @@ def _lines(pick):
     for _ in range(250):
         fields = [pick(CODES), pick(DATE_TEXTS), pick(NUMBER_TEXTS), pick(NUMBER_TEXTS[:9])]
         texts.append(",".join(fields))
-    names = ["rates.csv", "with space+plus%20.csv", "taux été.txt"]
+    names = ["rates.csv", "with space+plus%20.csv", "taux été.txt", "_10:30 [1].gz"]
     return [(line_id, pick(names), text) for line_id, text in enumerate(texts + texts[:20])]
 
 

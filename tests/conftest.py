@@ -14,7 +14,11 @@ from tests.helpers import write_dataset
 from tests.worked_example import write_example
 
 settings.register_profile(
-    "spark", max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=4,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 

@@ -69,7 +69,7 @@ def plan_of(rows: DataFrame) -> str:
 
 @contextmanager
 def dying_before_commit(after: int = 0) -> Iterator[None]:
-    """Expect the job in the block to die with its data written, once `after` commits are through."""
+    """Expect the block's job to die with its data written, once `after` commits are through."""
     publish, commits = Folder.publish_text, count()
 
     def publish_or_die(folder: Folder, name: str, text: str) -> None:

@@ -120,3 +120,9 @@ def test_commands_that_read_the_feed(spark, run, inputs, store, tmp_path):
 def test_a_missing_flag_is_an_error(run):
     with pytest.raises(SystemExit):
         run("daily-update", rates="somewhere")
+
+
+def test_input_that_lacks_columns_is_refused(run, inputs, store):
+    items = inputs("indx_granularity_item")
+    with pytest.raises(ValueError, match="lacks the columns .*exch_rate_usd"):
+        run("daily-update", rates=inputs("iso_currency_map"), items=items, target=store.root)

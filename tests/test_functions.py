@@ -1,6 +1,7 @@
 """Column expressions. The malformed texts are made up for the tests."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import combinations
 from math import log
 
@@ -66,7 +67,8 @@ def test_match_keys(spark, one, other, match):
 
 
 @pytest.mark.parametrize(
-    ("data_type", "flags"), [("int", [1, 0, 2]), ("string", ["1", "yes"]), ("boolean", [True, False])]
+    ("data_type", "flags"),
+    [("int", [1, 0, 2]), ("string", ["1", "yes"]), ("boolean", [True, False])],
 )
 def test_the_active_flag_may_have_any_type(spark, data_type, flags):
     rows = frame(spark, [(flag,) for flag in [*flags, None]], f"active {data_type}")
@@ -93,7 +95,8 @@ def test_hours_and_slots_ignore_daylight_saving(spark, far_from_utc):
     moments += [datetime(2019, 3, 10, 2, 30), datetime(2019, 3, 10, 3)]
 
     hours = results(spark, dates.hour_start, moments, "timestamp_ntz")
-    slots = results(spark, lambda m: dates.time_slot(m, timedelta(0, 1800)), moments, "timestamp_ntz")
+    half_hour = partial(dates.time_slot, length=timedelta(minutes=30))
+    slots = results(spark, half_hour, moments, "timestamp_ntz")
 
     assert hours == [datetime(2019, 3, 10, hour) for hour in (1, 2, 2, 3)]
     assert [slot - slots[0] for slot in slots] == [0, 1, 2, 3]

@@ -22,6 +22,7 @@ LATE_CAD = [(4884, 3, STORED, 0.75), (4884, 4, STORED, 1.33)]
 OLDEST_GBP = [(4884, 5, OLDEST, 2.8), (4884, 6, OLDEST, 0.36)]
 
 codes = st.sampled_from(["EUR", "CAD", "GBX", "GBX ", "DEM", None])
+dates = st.sampled_from([OLDEST, day(0), day(1), day(2), STORED, NEW, None])
 values = st.sampled_from([1.5, -1.0, None])
 
 
@@ -59,7 +60,8 @@ def test_index_level_and_exclusions_are_parameters(example, store):
     only_pence = RateIndex(excluded=("EUR", "CAD", "GBX "))
     run_daily_update(example.rates, example.items, store.latest(), only_pence)
 
-    assert appended(store) == bag([(5, 30, STORED, 1.25), (5, 30, NEW, 1.28), (4884, 7, NEW, 0.013)])
+    other_index = [(5, 30, STORED, 1.25), (5, 30, NEW, 1.28)]
+    assert appended(store) == bag([*other_index, (4884, 7, NEW, 0.013)])
 
 
 def test_a_run_that_dies_hides_nothing_from_the_next(example, store):
@@ -109,7 +111,7 @@ def test_the_check_before_a_load_finds_late_rows_and_its_canary(example):
     assert bag(missing) == bag([(*row, False) for row in LATE_CAD] + [(*canary, True)])
 
 
-@given(st.lists(st.tuples(codes, st.sampled_from([STORED, NEW, None]), values, values), max_size=30))
+@given(st.lists(st.tuples(codes, dates, values, values), max_size=30))
 def test_the_accounts_cover_every_quote_and_match_the_load(spark, example, rows):
     rates, store = frame(spark, rows, schemas.RATES), example.writable_copy("indx_index_data")
 
@@ -137,13 +139,7 @@ def run_day_by_day(messages):
     return log, loaded
 
 
-@given(
-    st.lists(
-        st.tuples(st.integers(0, 120), codes, st.none() | st.integers(0, 5).map(day), values, values),
-        min_size=25,
-        max_size=40,
-    )
-)
+@given(st.lists(st.tuples(st.integers(0, 240), codes, dates, values, values), min_size=25))
 def test_catching_up_equals_running_day_by_day(spark, example, deliveries):
     messages = [
         (message_id, datetime(2019, 1, 1) + timedelta(hours=hours), "src", *rate)

@@ -1,4 +1,4 @@
-"""The models against baselines, and against faults and breaks that are planted in simulated rates."""
+"""The models against baselines, and against faults and breaks planted in simulated rates."""
 
 from datetime import date, datetime
 from itertools import product
@@ -22,11 +22,10 @@ CUTOFF = date(2020, 1, 1)
 
 
 @pytest.mark.parametrize(
-    "query",
-    [queries.currency_regimes, queries.revision_risk, queries.bad_quote_scores, queries.regime_breaks],
+    "name", ["currency_regimes", "revision_risk", "bad_quote_scores", "regime_breaks"]
 )
-def test_empty_tables_give_no_rows(spark, empty_data, query):
-    assert query(spark, empty_data).collect() == []
+def test_empty_tables_give_no_rows(spark, empty_data, name):
+    assert getattr(queries, name)(spark, empty_data).collect() == []
 
 
 def test_forecasts_extend_a_pattern_unless_it_is_absurd(spark):
@@ -49,7 +48,8 @@ def scatter(points, labels):
 
 def test_regimes_have_exact_features_and_settled_clusters(spark, medium_data):
     returns = local_returns(Dataset(spark, medium_data).rates).groupby("iso_currency")
-    expected = [(r.abs().mean(), (r == 0).mean(), (r < 0).mean()) for _, r in returns if len(r) >= 20]
+    histories = [moves for _, moves in returns if len(moves) >= 20]
+    expected = [(h.abs().mean(), (h == 0).mean(), (h < 0).mean()) for h in histories]
 
     found = queries.currency_regimes(spark, medium_data).toPandas().sort_values("iso_currency")
 
@@ -98,7 +98,8 @@ def test_revision_risk_beats_each_index_s_own_share_on_held_out_dates(spark, req
 
 def test_later_versions_of_scored_observations_change_no_risk(spark, awkward_data, tmp_path):
     stored = [tuple(row) for row in Dataset(spark, awkward_data).observations.collect()]
-    later = [(*row[:3], 77.0, datetime(2021, 1, 1)) for row in stored if row[2] and row[2] >= CUTOFF]
+    scored_keys = [row[:3] for row in stored if row[2] and row[2] >= CUTOFF]
+    later = [(*key, 77.0, datetime(2021, 1, 1)) for key in scored_keys]
 
     before = queries.revision_risk(spark, awkward_data)
     after = queries.revision_risk(spark, write_dataset(tmp_path, indx_index_data=stored + later))

@@ -64,7 +64,7 @@ def test_reading_a_partition_opens_only_its_files(spark, table):
 
 def test_a_write_whose_task_fails_changes_nothing(spark, table):
     label = F.when(F.col("id") == 7, F.raise_error("lost")).otherwise("x")
-    failing = spark.range(8, numPartitions=8).select(F.col("id").alias("group"), label.alias("label"))
+    failing = spark.range(8, numPartitions=8).select("id", label).toDF(*SCHEMA.names)
 
     with pytest.raises(PySparkException):
         table.replace_partitions([1, 2], failing, rebalance=False)
