@@ -29,6 +29,7 @@ def balanced_join(
     `right` is broadcast if its checked size allows, and `left` is then never shuffled. Otherwise
     both are shuffled, with the rows of hot keys salted over many tasks. Adaptive execution cannot
     be relied on for that: it leaves a join alone if one side has just been aggregated by its key.
+    Finding the hot keys reads the inputs once more, so materialize one that is costly to compute.
 
     Args:
         how: "inner", "left", "semi" or "anti".

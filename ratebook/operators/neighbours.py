@@ -10,6 +10,7 @@ They are a fresh random sample on which to measure the result so far, and the se
 is good enough. Vectors that fit into one block get their exact neighbours.
 """
 
+import logging
 import math
 import sys
 from collections.abc import Iterator
@@ -29,6 +30,10 @@ from ratebook.sources import scratch
 # The functions below travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_logger = logging.getLogger(__name__)
+
+_Vectors = pa.Table | pa.RecordBatch
+
 _PAIRS = "id string, neighbour string, similarity double"
 _PREFIX_LENGTH = 4
 _POSITIONS_PER_SLAB = 256
@@ -50,6 +55,10 @@ class Search:
     block_size: int = 2048
     pivots: int = 256
 
+    def __post_init__(self) -> None:
+        if self.tolerance <= 0 or self.block_size < 2 * (self.neighbours + 1):
+            raise ValueError("tolerance must be positive, and half a block exceed the neighbours")
+
 
 def nearest_neighbours(vectors: DataFrame, search: Search = Search()) -> DataFrame:
     """`id`, `neighbour_rank`, `neighbour` and `similarity` for each vector's nearest others.
@@ -66,8 +75,11 @@ def nearest_neighbours(vectors: DataFrame, search: Search = Search()) -> DataFra
     for seed in count():
         drawn = vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(search.pivots)
         pivots = vectors.sparkSession.sparkContext.broadcast(drawn.toArrow())
-        if found is not None and _shortfall(found, vectors, pivots, search) <= search.tolerance:
-            return found
+        if found is not None:
+            shortfall = _shortfall(found, vectors, pivots, search)
+            _logger.info("after %d passes, similarities fall short by %.4f", seed, shortfall)
+            if shortfall <= search.tolerance:
+                return found
         prefixed = scratch.materialize(_with_prefix(vectors, pivots), "prefixes")
         placed = number_rows(prefixed, ["prefix", F.xxhash64("id", F.lit(seed))], "place")
         block = F.floor((F.col("place") - 1) * (blocks / total))
@@ -129,9 +141,7 @@ def _shortfall(found: DataFrame, vectors: DataFrame, pivots: Broadcast, search:
     return gaps.agg(F.avg("gap") + 2 * F.stddev_pop("gap") / F.sqrt(F.count("*"))).first()[0]
 
 
-def _closest(
-    queries: pa.Table | pa.RecordBatch, others: pa.Table | pa.RecordBatch, wanted: int
-) -> pa.Table:
+def _closest(queries: _Vectors, others: _Vectors, wanted: int) -> pa.Table:
     """For each of `queries`, the `wanted` most similar of `others`, itself excepted."""
     cosines = _cosines(queries, others)
     own = np.asarray(pc.index_in(queries["id"], others["id"]).fill_null(-1))
@@ -147,31 +157,30 @@ def _closest(
     return pa.table(pairs).filter(columns != own[rows])
 
 
-def _cosines(left: pa.Table | pa.RecordBatch, right: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _cosines(left: _Vectors, right: _Vectors) -> np.ndarray:
     """The cosine of each vector in `left` with each in `right`."""
     cosines = np.zeros((left.num_rows, right.num_rows))
-    right_slabs = dict(_unit_slabs(right))
-    for number, (rows, dense) in _unit_slabs(left):
-        if number in right_slabs:
-            columns, other = right_slabs[number]
-            cosines[np.ix_(rows, columns)] += dense @ other.T
+    ours, theirs = _UnitVectors(left), _UnitVectors(right)
+    for number in np.intersect1d(ours.slabs, theirs.slabs):
+        (rows, dense), (columns, other) = ours.slab(number), theirs.slab(number)
+        cosines[np.ix_(rows, columns)] += dense @ other.T
     return cosines.clip(-1, 1, out=cosines)
 
 
-def _unit_slabs(
-    vectors: pa.Table | pa.RecordBatch,
-) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
-    """The vectors, scaled to length 1, as dense matrices over ranges of positions.
+class _UnitVectors:
+    """Sparse vectors scaled to length 1, made dense for one slab of positions at a time."""
 
-    Each slab holds only the vectors that have entries in its range, and their row numbers.
-    """
-    rows = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["values"]))
-    values = np.asarray(pc.list_flatten(vectors["values"]))
-    values = values / np.sqrt(np.bincount(rows, values**2))[rows]
-    slabs, offsets = np.divmod(pc.list_flatten(vectors["positions"]), _POSITIONS_PER_SLAB)
-    for number in np.unique(slabs):
-        inside = slabs == number
-        present, local_rows = np.unique(rows[inside], return_inverse=True)
+    def __init__(self, vectors: _Vectors) -> None:
+        self.rows = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["values"]))
+        values = np.asarray(pc.list_flatten(vectors["values"]))
+        self.values = values / np.sqrt(np.bincount(self.rows, values**2))[self.rows]
+        positions = pc.list_flatten(vectors["positions"])
+        self.slabs, self.offsets = np.divmod(positions, _POSITIONS_PER_SLAB)
+
+    def slab(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """The row numbers of the vectors that have entries in one slab, and those entries."""
+        inside = self.slabs == number
+        present, local_rows = np.unique(self.rows[inside], return_inverse=True)
         dense = np.zeros((len(present), _POSITIONS_PER_SLAB))
-        dense[local_rows, offsets[inside]] = values[inside]
-        yield number, (present, dense)
+        dense[local_rows, self.offsets[inside]] = self.values[inside]
+        return present, dense

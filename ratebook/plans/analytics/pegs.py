@@ -4,10 +4,10 @@ Two currencies share a quote if they have the same rate on the same date. They a
 shared quotes hold enough different rates, and a group is all that links connect. Very many
 currencies can share one quote, so its members are never all paired with each other:
 
-1. Each member is compared with the quote's anchor, its member with the most shared quotes. That
-   is linear in the quotes and joins almost everything that belongs together.
+1. Each member meets the quote's anchors, its few members with the most shared quotes. That is
+   linear in the quotes and joins almost everything that belongs together.
 2. Only a link between two of the resulting groups can still change anything. Those links are
-   searched for exactly, among the few quotes that several groups share.
+   searched for exactly, among the quotes that several groups share.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,57 +16,112 @@ from pyspark.sql import functions as F
 from ratebook.operators.components import connected_components
 from ratebook.operators.joins import balanced_join
 from ratebook.operators.quotes import daily_quotes
+from ratebook.operators.unions import stack
 from ratebook.sources import scratch
 
 _QUOTE = ["rate_date", "rate"]
 
 
-def group_by_peg(rates: DataFrame, min_shared_rates: int = 5) -> DataFrame:
-    """Each quoted currency with its `group_code`, the least code of its group, and `group_size`."""
+def group_by_peg(rates: DataFrame, min_shared_rates: int = 5, anchors: int = 8) -> DataFrame:
+    """Each quoted currency with its `group_code`, the least code of its group, and `group_size`.
+
+    The number of `anchors` per quote shifts work between the two steps, never the result.
+    """
     quotes = scratch.materialize(daily_quotes(rates), "quotes")
-    repeated = quotes.groupBy(*_QUOTE).count().where(F.col("count") > 1)
-    shared = balanced_join(quotes, repeated, _QUOTE, "semi")
-    shared = scratch.materialize(_of_linkable_currencies(shared, min_shared_rates), "shared-quotes")
+    shared = scratch.materialize(_shared_quotes(quotes, min_shared_rates), "shared-quotes")
 
-    groups = connected_components(_linked(_anchor_pairs(shared), shared, min_shared_rates))
-    crossing = scratch.materialize(_pairs_across(groups, shared, min_shared_rates), "crossing")
-    if not crossing.isEmpty():
-        groups = connected_components(groups.union(_linked(crossing, shared, min_shared_rates)))
+    groups = connected_components(_links(_meetings_with_anchors(shared, anchors), min_shared_rates))
+    some_have_not_met = not shared.where(F.col("members") > anchors + 1).isEmpty()
+    if some_have_not_met:
+        crossing = _links(_meetings_across(groups, shared, min_shared_rates), min_shared_rates)
+        groups = connected_components(groups.union(crossing))
 
     members = _with_group(quotes.select("iso_currency").distinct(), groups)
     sizes = groups.groupBy(F.col("component").alias("group_code")).agg(
         (F.count("*") + 1).alias("group_size")
     )
-    return balanced_join(members, sizes, ["group_code"], "left").fillna(1, ["group_size"])
+    sized = balanced_join(members, sizes, ["group_code"], "left")
+    return sized.fillna(1, ["group_size"])
+
 
+def _shared_quotes(quotes: DataFrame, min_rates: int) -> DataFrame:
+    """The quotes with several `members`, of the currencies that share at least `min_rates` rates.
 
-def _of_linkable_currencies(quotes: DataFrame, min_rates: int) -> DataFrame:
-    """The `quotes` of currencies that have `min_rates` rates among them, with their `seniority`."""
+    A currency's `seniority` is its number of shared quotes.
+    """
+    sizes = quotes.groupBy(*_QUOTE).agg(F.count("*").alias("members"))
     currency = Window.partitionBy("iso_currency")
     return (
-        quotes.withColumn("rate_number", F.dense_rank().over(currency.orderBy("rate")))
-        .withColumns(
-            {"rates": F.max("rate_number").over(currency), "seniority": F.count("*").over(currency)}
-        )
+        balanced_join(quotes, sizes.where(F.col("members") > 1), _QUOTE)
+        .withColumn("rate_number", F.dense_rank().over(currency.orderBy("rate")))
+        .withColumn("rates", F.max("rate_number").over(currency))
+        .withColumn("seniority", F.count("*").over(currency))
         .where(F.col("rates") >= min_rates)
         .drop("rate_number", "rates")
     )
 
 
-def _anchor_pairs(shared: DataFrame) -> DataFrame:
-    """Each currency with every anchor that it meets, as `partner`."""
-    anchors = shared.groupBy(*_QUOTE).agg(
-        F.min(F.struct(-F.col("seniority"), "iso_currency"))["iso_currency"].alias("partner")
+def _links(meetings: DataFrame, min_rates: int) -> DataFrame:
+    """The pairs of an `iso_currency` and a `partner` that meet at `min_rates` different rates."""
+    pair = F.least("iso_currency", "partner"), F.greatest("iso_currency", "partner")
+    counted = meetings.groupBy(*pair).agg(F.count_distinct("rate").alias("rates"))
+    return counted.where(F.col("rates") >= min_rates).drop("rates").toDF("one", "other")
+
+
+def _meetings_with_anchors(shared: DataFrame, anchors: int) -> DataFrame:
+    """Each shared quote of a currency, once with each of the quote's anchors as `partner`."""
+    # Spark applies this limit within each task first, so a crowded quote is not gathered in one.
+    senior_first = Window.partitionBy(*_QUOTE).orderBy(F.desc("seniority"), "iso_currency")
+    partners = (
+        shared.withColumn("place", F.row_number().over(senior_first))
+        .where(F.col("place") <= anchors)
+        .select(*_QUOTE, F.col("iso_currency").alias("partner"))
+    )
+    return balanced_join(shared, partners, _QUOTE).where(F.col("iso_currency") != F.col("partner"))
+
+
+def _meetings_across(groups: DataFrame, shared: DataFrame, min_rates: int) -> DataFrame:
+    """Quotes that currencies of different `groups` share, among them all of every linked pair.
+
+    Of the rates that a linked pair shares, the least crowded is not among either currency's
+    `min_rates - 1` most crowded ones. So pairs are formed without those, which spares rates such
+    as 1.0 that many unrelated currencies touch, and are only then looked up at the crowded rates.
+    """
+    contested = scratch.materialize(_contested_quotes(groups, shared), "contested-quotes")
+    is_crowded = F.col("crowding_rank") < min_rates
+    as_partner = [
+        *_QUOTE,
+        F.col("iso_currency").alias("partner"),
+        F.col("group_code").alias("partner_group"),
+    ]
+
+    # One of two currencies from different groups is always outside the quote's largest group.
+    outsiders = contested.where(~is_crowded & (F.col("group_code") != F.col("largest_group")))
+    at_rare_rates = (
+        balanced_join(outsiders, contested.where(~is_crowded).select(*as_partner), _QUOTE)
+        .where(F.col("group_code") != F.col("partner_group"))
+        .select("iso_currency", "partner", "rate")
     )
-    pairs = balanced_join(shared, anchors, _QUOTE).select("iso_currency", "partner")
-    return scratch.materialize(
-        pairs.where(F.col("iso_currency") != F.col("partner")).distinct(), "anchor-pairs"
+    at_rare_rates = scratch.materialize(at_rare_rates, "meetings")
+
+    pairs = at_rare_rates.drop("rate")
+    both_ways = pairs.union(pairs.select("partner", "iso_currency")).distinct()
+    crowded = contested.where(is_crowded).select("iso_currency", *_QUOTE)
+    at_crowded_rates = balanced_join(
+        balanced_join(crowded, both_ways, ["iso_currency"]),
+        contested.select(*as_partner),
+        ["partner", *_QUOTE],
+        "semi",
     )
+    return stack(at_rare_rates, at_crowded_rates)
 
 
-def _pairs_across(groups: DataFrame, shared: DataFrame, min_rates: int) -> DataFrame:
-    """Pairs of currencies from different `groups`, among them all that are linked."""
-    grouped = _with_group(shared.drop("seniority"), groups)
+def _contested_quotes(groups: DataFrame, shared: DataFrame) -> DataFrame:
+    """The quotes that several groups share, each with the `largest_group` among its members.
+
+    `crowding_rank` orders a currency's rates, from the one that most currencies ever share.
+    """
+    grouped = _with_group(shared.select("iso_currency", *_QUOTE), groups)
     mixed = (
         grouped.groupBy(*_QUOTE, "group_code")
         .count()
@@ -77,47 +132,15 @@ def _pairs_across(groups: DataFrame, shared: DataFrame, min_rates: int) -> DataF
             F.max(F.struct("count", "group_code"))["group_code"].alias("largest_group"),
         )
         .where(F.col("groups") > 1)
+        # One row per rate and date is left, so the calendar bounds this window.
+        .withColumn("crowd", F.max("members").over(Window.partitionBy("rate")))
+        .drop("groups", "members")
     )
-    mixed = scratch.materialize(mixed, "mixed-quotes")
-    crowds = mixed.groupBy("rate").agg(F.max("members").alias("crowd"))
-    contested = balanced_join(balanced_join(grouped, mixed, _QUOTE), crowds, ["rate"])
-
-    # Of the rates that a linked pair shares, the least crowded is not among either currency's
-    # `min_rates - 1` most crowded ones. Leaving those out loses no link, and it removes rates
-    # such as 1.0 that many unrelated currencies touch.
     most_crowded_first = Window.partitionBy("iso_currency").orderBy(F.desc("crowd"), "rate")
-    telling = (
-        contested.withColumn("place", F.dense_rank().over(most_crowded_first))
-        .where(F.col("place") >= min_rates)
-        .select(*_QUOTE, "iso_currency", "group_code", "largest_group")
-    )
-    telling = scratch.materialize(telling, "telling-quotes")
-
-    # One of two currencies from different groups is always outside the quote's largest group.
-    outsiders = telling.where(F.col("group_code") != F.col("largest_group"))
-    partners = telling.select(
-        *_QUOTE, F.col("iso_currency").alias("partner"), F.col("group_code").alias("partner_group")
-    )
-    pairs = balanced_join(outsiders, partners, _QUOTE)
-    crossing = pairs.where(F.col("group_code") != F.col("partner_group"))
-    return crossing.select("iso_currency", "partner").distinct()
-
-
-def _linked(pairs: DataFrame, shared: DataFrame, min_rates: int) -> DataFrame:
-    """The `pairs` whose shared quotes hold at least `min_rates` different rates."""
-    own = shared.select("iso_currency", *_QUOTE)
-    offered = balanced_join(own, pairs, ["iso_currency"])
-    partners = own.withColumnRenamed("iso_currency", "partner")
-    return (
-        balanced_join(offered, partners, ["partner", *_QUOTE], "semi")
-        .groupBy("iso_currency", "partner")
-        .agg(F.count_distinct("rate").alias("rates"))
-        .where(F.col("rates") >= min_rates)
-        .drop("rates")
-    )
+    contested = balanced_join(grouped, scratch.materialize(mixed, "mixed-quotes"), _QUOTE)
+    return contested.withColumn("crowding_rank", F.dense_rank().over(most_crowded_first))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    labels = groups.toDF("iso_currency", "group_code")
-    labelled = balanced_join(rows, labels, ["iso_currency"], "left")
+    labelled = rows.join(groups.toDF("iso_currency", "group_code"), "iso_currency", "left")
     return labelled.withColumn("group_code", F.coalesce("group_code", "iso_currency"))

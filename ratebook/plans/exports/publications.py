@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ratebook import schemas
 from ratebook.config import FX_INDEX, RateIndex
 from ratebook.functions.text import empty_as_null
-from ratebook.operators.joins import balanced_join
 from ratebook.operators.versions import current_observations
 from ratebook.plans.catalog.coverage import published_currencies
 from ratebook.sources.csv_export import write_export
@@ -47,6 +46,7 @@ def export_history(
         empty_as_null("description").alias("description"),
     )
     current = current_observations(rows_of_index(observations, index.index_id))
-    labelled = balanced_join(current, labels, ["granularity_item_id"], "left")
+    # An item occurs at most once per day by now, so it cannot be hot.
+    labelled = current.join(labels, "granularity_item_id", "left")
     history = labelled.withColumn("data_year", F.year("data_timestamp")).select(*HISTORY.names)
     return write_export(history, root, partition_by=["data_year"])

@@ -47,7 +47,8 @@ def orphaned_series(
     observations: DataFrame, definitions: DataFrame, items: DataFrame, levels: DataFrame
 ) -> DataFrame:
     """The stored series whose index, item or level is not registered, with their `row_count`."""
-    series = observations.groupBy(*SERIES_KEY).agg(F.count("*").alias("row_count"))
+    sizes = observations.groupBy(*SERIES_KEY).agg(F.count("*").alias("row_count"))
+    series = scratch.materialize(sizes, "series-sizes")
     for registry, key, found in [
         (definitions.select("id"), "index_id", "index_found"),
         (items.select("id", "granularity_level_id"), "granularity_item_id", "item_found"),

@@ -29,7 +29,8 @@ def latest_values(observations: DataFrame, definitions: DataFrame, items: DataFr
     index_tickers = definitions.select(F.col("id").alias("index_id"), "ticker")
     item_tickers = items.select(F.col("id").alias("granularity_item_id"), "granularity1")
     labelled = balanced_join(series, index_tickers, ["index_id"], "left")
-    return balanced_join(labelled, item_tickers, ["granularity_item_id"], "left").select(
+    # An item occurs at most once per index by now, so it cannot be hot.
+    return labelled.join(item_tickers, "granularity_item_id", "left").select(
         *SERIES_KEY,
         "ticker",
         "granularity1",

@@ -30,11 +30,21 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in still_unset(spark, SQL_DEFAULTS).items():
+    for key, value in still_unset(spark, SQL_DEFAULTS | _single_machine_defaults(spark)).items():
         spark.conf.set(key, value)
     return spark
 
 
+def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core, and no Spark job merely to list a table's folders."""
+    if not spark.sparkContext.master.startswith("local"):
+        return {}
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    }
+
+
 def still_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of `settings` for which nobody has given the session a value."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -19,7 +19,7 @@ from ratebook.operators.unions import stack
 from ratebook.schemas import RATE_KEY
 from ratebook.sources import scratch
 from ratebook.sources.table import Batch, Table
-from ratebook.streaming.messages import first_deliveries
+from ratebook.streaming.copies import first_deliveries
 from ratebook.streaming.runner import for_each_batch
 
 ALERTS = schemas.columns(

@@ -23,6 +23,7 @@ def load_rates(
     """Append both directions of every arriving rate to the Parquet folder `output`.
 
     Progress is tracked by file and not by date, so unlike the daily job this loads late rows too.
+    The catalog stands still: restart the stream to pick up new pairs.
     """
     observations = to_observations(rates_after(rates, index.history_start), items, index)
     return into_folder(stamp(observations), output, checkpoint)

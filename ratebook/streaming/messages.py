@@ -8,16 +8,12 @@ from pyspark.sql.types import StructType
 from ratebook import schemas
 from ratebook.operators.unions import stack
 from ratebook.sources.table import Batch, Table
+from ratebook.streaming.copies import first_deliveries
 from ratebook.streaming.runner import into_folder, into_table
 
 BOARD = StructType([*schemas.RATES, schemas.FEED["sent_at"], schemas.FEED["message_id"]])
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each message once. The state holds one id per message, since a copy may come at any time."""
-    return feed.dropDuplicates(["message_id"])
-
-
 def land_messages(feed: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
     """Append each message once to the Parquet folder `output`."""
     return into_folder(first_deliveries(feed), output, checkpoint)

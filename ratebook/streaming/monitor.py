@@ -9,7 +9,7 @@ from ratebook.functions.dates import hour_start
 from ratebook.operators.joins import balanced_join
 from ratebook.operators.unions import stack
 from ratebook.sources.table import Batch, Table
-from ratebook.streaming.messages import first_deliveries
+from ratebook.streaming.copies import first_deliveries, without_copies
 from ratebook.streaming.runner import into_table
 
 HOURLY_FIGURES = schemas.columns(
@@ -35,7 +35,8 @@ def hourly_figures(feed: DataFrame) -> DataFrame:
         (F.col("rate_date") < F.col("sent_at").cast("date")).alias("is_late"),
         F.greatest(*map(F.isnull, schemas.RATES.names)).alias("is_incomplete"),
     )
-    appearances = flagged.select("hour_start", "iso_currency").dropna().distinct()
+    mentions = flagged.select("hour_start", "iso_currency").dropna()
+    appearances = without_copies(mentions, mentions.columns)
     return (
         stack(first_deliveries(flagged.drop("iso_currency")), appearances)
         .groupBy("hour_start")

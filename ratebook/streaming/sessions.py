@@ -15,7 +15,7 @@ from ratebook import schemas
 from ratebook.functions.dates import time_slot, timestamp_literal
 from ratebook.operators.unions import stack
 from ratebook.sources.table import Batch, Table
-from ratebook.streaming.messages import first_deliveries
+from ratebook.streaming.copies import first_deliveries
 from ratebook.streaming.runner import into_table
 
 SESSIONS = schemas.columns(

@@ -32,7 +32,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )

@@ -1,7 +1,7 @@
 """Peg groups against comparing every pair of currencies."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -20,8 +20,8 @@ def compare_all_pairs(rows):
     return [(code, min(group), len(group)) for code, group in groups.items()]
 
 
-def group_sizes(spark, rows):
-    groups = group_by_peg(frame(spark, rows, schemas.RATES)).collect()
+def group_sizes(spark, rows, **options):
+    groups = group_by_peg(frame(spark, rows, schemas.RATES), **options).collect()
     assert bag(groups) == bag(compare_all_pairs(rows))
     return {row.group_code: row.group_size for row in groups}
 
@@ -34,19 +34,19 @@ def test_chains_link_but_constant_rates_and_four_shared_rates_do_not(spark):
     assert group_sizes(spark, rows) == {"A": 7, "ONE": 1, "TWO": 1, "FEW": 1}
 
 
-def test_a_link_is_found_although_each_of_its_quotes_has_another_anchor(spark):
+def test_a_link_is_found_although_each_of_its_quotes_has_other_anchors(spark):
     rows = rate_rows("X", [1, 2, 3, 4, 5]) + rate_rows("Y", [1, 2, 3, 4, 5])
-    for n in range(5):
+    for n, member in product(range(5), range(10)):
         own_history = range(100 * (n + 1), 100 * (n + 1) + 9)
-        rows += rate_rows(f"A{n}", [n + 1], start=n)
-        rows += rate_rows(f"A{n}", own_history, start=9) + rate_rows(f"B{n}", own_history, start=9)
+        rows += rate_rows(f"A{n}{member}", [n + 1], start=n)
+        rows += rate_rows(f"A{n}{member}", own_history, start=9)
 
     assert group_sizes(spark, rows)["X"] == 2
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_currencies_that_often_coincide_by_chance(spark, seed):
+@pytest.mark.parametrize(("seed", "anchors"), [(0, 1), (1, 8)])
+def test_currencies_that_often_coincide_by_chance(spark, seed, anchors):
     choices = random.Random(seed).choices
     rows = [row for n in range(50) for row in rate_rows(f"C{n}", choices(range(1, 11), k=20))]
 
-    assert len(set(group_sizes(spark, rows).values())) > 1
+    assert len(set(group_sizes(spark, rows, anchors=anchors).values())) > 1
