@@ -18,18 +18,18 @@ from ratebook.plans.listing import queries_by_name
 from ratebook.session import build_session
 
 OPTIONS = {
-    "rates": {"help": "vendor rates: a table or plain Parquet"},
-    "feed": {"help": "feed messages: a table or plain Parquet"},
-    "currencies": {"help": "the currency master: a table or plain Parquet"},
-    "items": {"help": "the series catalog: a table or plain Parquet"},
-    "observations": {"help": "stored observations: a table or plain Parquet"},
-    "staged": {"help": "a text-typed batch of observations: a table or plain Parquet"},
+    "rates": {"help": "vendor rates"},
+    "feed": {"help": "feed messages"},
+    "currencies": {"help": "the currency master"},
+    "items": {"help": "the series catalog"},
+    "observations": {"help": "stored observations"},
+    "staged": {"help": "a text-typed batch of observations"},
     "listed": {"help": "ids of the indexes that keep only newest versions"},
     "target": {"help": "the table to change"},
     "definitions": {"help": "the table of index definitions"},
     "levels": {"help": "the table of granularity levels"},
     "table": {"choices": commands.TABLE_NAMES, "help": "which of the declared tables it is"},
-    "source": {"help": "Parquet data that holds its first rows; it is never changed"},
+    "source": {"help": "Parquet data that holds its first rows; it must not change afterwards"},
     "inbox": {"help": "the folder in which files arrive"},
     "output": {"help": "where the result is written"},
     "checkpoint": {"help": "where the stream keeps its progress"},
@@ -41,6 +41,11 @@ OPTIONS = {
     "connections": {"help": "a JSON file that maps database names to JDBC options"},
     "source_database": {"help": "the name of the database with the rates"},
     "target_database": {"help": "the name of the database with the catalog and the observations"},
+    "table_names": {
+        "nargs": 3,
+        "metavar": ("RATES", "ITEMS", "OBSERVATIONS"),
+        "help": "what the databases call these tables, if not by their usual names",
+    },
     "job": {"choices": commands.FEED_JOBS, "help": "what to make of the feed"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "the most files that one batch reads"},
@@ -51,7 +56,11 @@ OPTIONS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all of `commands.COMMANDS`."""
-    parser = argparse.ArgumentParser("ratebook", description="Exchange-rate jobs on Spark.")
+    parser = argparse.ArgumentParser(
+        "ratebook",
+        description="Exchange-rate jobs on Spark.",
+        epilog="An input is a table made by create-table, plain Parquet, or catalog:<db.table>.",
+    )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in commands.COMMANDS:

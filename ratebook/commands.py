@@ -17,7 +17,7 @@ from ratebook.plans.listing import queries_by_name
 from ratebook.plans.loads import by_name, gaps
 from ratebook.plans.loads.catch_up import run_catch_up
 from ratebook.plans.loads.daily import run_daily_update
-from ratebook.plans.loads.database import run_database_update
+from ratebook.plans.loads.database import TableNames, run_database_update
 from ratebook.plans.loads.revisions import load_revised_values
 from ratebook.plans.maintenance import rewrites
 from ratebook.sources.dataset import create_declared_table, read_location, require_columns
@@ -99,12 +99,14 @@ def database_update(
     source_database: str,
     target_database: str,
     index: RateIndex = FX_INDEX,
+    table_names: list[str] | None = None,
 ) -> None:
     """Run the daily update between two relational databases."""
     settings = json.loads(Path(connections).read_text(encoding="utf-8"))
     source = Database.named(spark, source_database, settings)
     target = Database.named(spark, target_database, settings)
-    _logger.info("appended %d observations", run_database_update(source, target, index))
+    appended = run_database_update(source, target, index, TableNames(*table_names or ()))
+    _logger.info("appended %d observations", appended)
 
 
 def fill_gaps(

@@ -17,6 +17,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than small queries take to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Otherwise each start of a stream gets a class loader of its own and compiles all code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

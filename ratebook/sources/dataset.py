@@ -10,9 +10,13 @@ from ratebook.sources import scratch
 from ratebook.sources.store import STORE_PARTITIONING
 from ratebook.sources.table import Table, read_parquet
 
+_CATALOG_PREFIX = "catalog:"
+
 
 def read_location(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The columns of `schema` at `location`, which holds either a `Table` or plain Parquet."""
+    """The columns of `schema` at `location`: a `Table`, plain Parquet, or `catalog:<db.table>`."""
+    if location.startswith(_CATALOG_PREFIX):
+        return spark.table(location.removeprefix(_CATALOG_PREFIX)).select(*schema.names).to(schema)
     if Table.exists(spark, location):
         return Table.open(spark, location).read().select(*schema.names)
     require_columns(spark, location, schema)

@@ -24,7 +24,8 @@ class Folder:
 
     def has(self, name: str) -> bool:
         """Whether the folder exists and has an entry called `name`."""
-        return self._fs.exists(self._hadoop.Path(self._path, name))
+        entry = self._hadoop.Path(self._path, name)
+        return self._fs.isDirectory(self._path) and self._fs.exists(entry)
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""

@@ -54,7 +54,7 @@ class Manifest:
     Attributes:
         schema: The columns, in Spark's JSON form.
         partition_by: A SQL expression that gives each row's partition as an integer.
-        source: Parquet data outside the table that holds its first rows. It is only ever read.
+        source: Parquet data outside the table that holds its first rows. It must not change.
         replaced: The partitions whose rows in `source` no longer count.
         folders: The data folders: its own relative to its root, those shared by a clone in full.
         batches: The number of the last batch that each stream has committed.
@@ -95,7 +95,7 @@ class Table:
     @staticmethod
     def exists(spark: SparkSession, root: str) -> bool:
         """Whether there is a table at `root`."""
-        return Folder(spark, f"{root}/versions").has(_manifest_name(0))
+        return Folder(spark, root).has(f"versions/{_manifest_name(0)}")
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, version: int | None = None) -> Table:
@@ -161,9 +161,11 @@ class Table:
 
         They can be removed once no writer is running and no reader or clone needs an old version.
         """
-        writes = Folder(self.spark, f"{self.root}/{_DATA_PREFIX}").names()
-        on_disk = {f for write in writes for f in self._folders_of_write(_DATA_PREFIX + write)}
-        return sorted(_locate(self.root, f) for f in on_disk.difference(self.manifest.folders))
+        used, unused = set(self.manifest.folders), []
+        for name in Folder(self.spark, f"{self.root}/{_DATA_PREFIX}").names():
+            folders = set(self._folders_of_write(_DATA_PREFIX + name))
+            unused += folders - used if folders & used else [_DATA_PREFIX + name]
+        return sorted(_locate(self.root, folder) for folder in unused)
 
     def has_committed(self, batch: Batch) -> bool:
         """Whether this version already holds the effect of `batch`."""
@@ -188,7 +190,7 @@ class Table:
     ) -> Table:
         """Drop the content of `partitions` and add `rows`, which may fall into any partition.
 
-        Rows that come straight from this table, without a shuffle, need no `rebalance`.
+        Turn `rebalance` off if each task already holds the rows of only a few partitions.
         """
         dropped = set(partitions)
         kept = replace(
@@ -240,7 +242,7 @@ class Table:
     def _publish(self) -> Table:
         log = Folder(self.spark, f"{self.root}/versions")
         try:
-            log.publish_text(f"{self.version:010d}.json", json.dumps(asdict(self.manifest)))
+            log.publish_text(_manifest_name(self.version), json.dumps(asdict(self.manifest)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} already has version {self.version}") from error
         _logger.info("%s is now at version %d", self.root, self.version)

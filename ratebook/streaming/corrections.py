@@ -2,7 +2,7 @@
 
 A stream-stream join would hold all messages of a currency and date in one task and compare each
 with each. Here the earlier messages are kept in a table, and only messages with different rates
-that lie close in time ever meet, so the work follows the number of alerts.
+that lie close in time ever meet, spread over all tasks.
 """
 
 from datetime import timedelta
@@ -79,9 +79,12 @@ def corrections(arrived: DataFrame, known: DataFrame, within: timedelta) -> Data
 
     # Cells are matched before messages, so equal rates and distant times are never paired.
     new_cell, other_cell = new.columns[:-1], other.columns[:-1]
+    # A few cells can make many alerts, so their number of tasks must not follow from their size.
+    tasks = arrived.sparkSession.sparkContext.defaultParallelism
+    new_cells = new.select(*new_cell).distinct().repartition(tasks, *new_cell)
     nearby_slots = F.explode(F.sequence(F.col("new_slot") - 1, F.col("new_slot") + 1))
     matched_cells = balanced_join(
-        new.select(*new_cell).distinct().withColumn("other_slot", nearby_slots),
+        new_cells.withColumn("other_slot", nearby_slots),
         other.select(*other_cell).distinct(),
         [*RATE_KEY, "other_slot"],
     ).where(F.col("new_rate") != F.col("other_rate"))
@@ -102,8 +105,9 @@ def corrections(arrived: DataFrame, known: DataFrame, within: timedelta) -> Data
 
 
 def _disputed(messages: DataFrame) -> DataFrame:
-    """The few messages whose currency and date have a new message and more than one rate."""
-    differ = F.bool_or("is_new") & (F.min("exch_rate_usd") < F.max("exch_rate_usd"))
+    """The few messages whose currency and date have a new message, two rates and two times."""
+    two_rates, two_times = (F.min(name) < F.max(name) for name in ("exch_rate_usd", "sent_at"))
+    differ = F.bool_or("is_new") & two_rates & two_times
     keys = messages.groupBy(*RATE_KEY).agg(differ.alias("differ")).where("differ")
     disputed = balanced_join(messages, scratch.materialize(keys, "disputes"), RATE_KEY, "semi")
     return scratch.materialize(disputed, "disputed-messages")

@@ -33,6 +33,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -85,7 +85,7 @@ def test_maintenance_commands(run, inputs, store, tmp_path, capsys):
     run("unused-folders", target=store.root)
 
     assert bag(store.latest().read()) == bag([*OBSERVATIONS[1:-1], (4884, 1, NEW, 2.0, MORNING)])
-    assert capsys.readouterr().out.count("part=4884") == 1
+    assert capsys.readouterr().out.splitlines() == store.latest().unused_folders() != []
 
 
 def test_loading_by_name(run, inputs, store, tmp_path):

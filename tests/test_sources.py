@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratebook import Dataset, schemas
 from ratebook.sources import scratch
 from ratebook.sources.csv_export import read_export, write_export
-from ratebook.sources.dataset import create_declared_table
+from ratebook.sources.dataset import create_declared_table, read_location
 from ratebook.sources.literals import literal_rows
 from ratebook.sources.working_table import WorkingTable
 from tests.awkward_tables import NAMES
@@ -112,3 +112,12 @@ def test_a_dataset_prefers_a_live_table_and_a_dry_run_leaves_it_alone(spark, tmp
 
     assert bag(copy.read()) == bag([(1,), (2,), (3,)])
     assert bag(data.listed_indexes) == bag([(1,), (2,)])
+
+
+def test_a_catalog_table_is_read_with_the_declared_columns(spark):
+    frame(spark, [("a", "unwanted", 1)], "label string, note string, id int").createTempView("raw")
+
+    rows = read_location(spark, "catalog:raw", LABELS)
+
+    assert rows.dtypes == [("id", "bigint"), ("label", "string")]
+    assert bag(rows) == bag([(1, "a")])

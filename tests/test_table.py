@@ -79,7 +79,16 @@ def test_the_slower_of_two_writers_fails_and_leaves_only_unused_files(spark, tab
         table.append(frame(spark, [(6, "slow")], SCHEMA))
 
     assert bag(table.latest().read()) == bag([*FIRST_ROWS, (5, "fast")])
-    assert [Path(folder).name for folder in table.latest().unused_folders()] == ["part=6"]
+    (unused,) = table.latest().unused_folders()
+    assert [folder.name for folder in Path(unused).glob("part=*")] == ["part=6"]
+
+
+def test_only_the_replaced_partitions_of_a_write_become_unused(spark, table):
+    written = table.overwrite(frame(spark, [(1, "x"), (2, "y")], SCHEMA))
+
+    after = written.replace_partitions([1], frame(spark, [(1, "z")], SCHEMA))
+
+    assert [Path(folder).name for folder in after.unused_folders()] == ["part=1"]
 
 
 def test_a_clone_changes_independently(spark, table, tmp_path):
