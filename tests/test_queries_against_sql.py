@@ -1,5 +1,7 @@
 """Every query with a fixed result returns what the SQL beside it states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ratebook.plans.listing import plain_sql, queries_by_name
@@ -7,6 +9,7 @@ from tests.comparison import assert_matches_sql
 
 QUERIES = queries_by_name()
 WITH_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
+TOPICS = sorted({name.partition(".")[0] for name in WITH_SQL})
 
 # The queries whose plans change most when nothing can be broadcast and keys are hot.
 ROUTED_BY_SIZE = [
@@ -27,28 +30,40 @@ ROUTED_BY_SIZE = [
 ]
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(QUERIES[name]), data_dir)
+def check(spark, names, data_dir):
+    """Compare several queries at once; on tables this small, each one mostly waits."""
+
+    def compare(name):
+        try:
+            assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(QUERIES[name]), data_dir)
+        except Exception as error:
+            raise AssertionError(f"{name} does not return what its SQL states") from error
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(compare, names))
+
+
+def of_topic(topic):
+    return [name for name in WITH_SQL if name.startswith(f"{topic}.")]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_data, name):
-    check(spark, name, small_data)
+@pytest.mark.parametrize("topic", TOPICS)
+def test_on_sample_tables(spark, small_data, topic):
+    check(spark, of_topic(topic), small_data)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_data, far_from_utc, name):
-    check(spark, name, awkward_data)
+@pytest.mark.parametrize("topic", TOPICS)
+def test_on_awkward_tables(spark, awkward_data, far_from_utc, topic):
+    check(spark, of_topic(topic), awkward_data)
 
 
-@pytest.mark.parametrize("name", ROUTED_BY_SIZE)
-def test_on_the_routes_for_large_tables(spark, awkward_data, as_if_huge, name):
-    check(spark, name, awkward_data)
+@pytest.mark.parametrize("topic", TOPICS)
+def test_on_empty_tables(spark, empty_data, topic):
+    check(spark, of_topic(topic), empty_data)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+def test_on_the_routes_for_large_tables(spark, awkward_data, as_if_huge):
+    check(spark, ROUTED_BY_SIZE, awkward_data)
 
 
 def test_only_open_results_lack_sql():
