@@ -1,17 +1,21 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebook.session import session_settings
 from ratebook.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark otherwise keeps the shuffle files of a finished query until its next garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -54,10 +58,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and later joins are planned on the real size of the result.
     """
-    spark = rows.sparkSession
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what `steps` returns, and free the tables and shuffles made on the way there."""
     folder = new_folder(spark, label)
+    with scope(spark), session_settings(spark, _RELEASE_SHUFFLES):
+        return _write_and_read(steps(), folder)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:
