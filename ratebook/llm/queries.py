@@ -1,24 +1,100 @@
 """Each corpus operator with its production parameters, as a query over a folder of tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.llm import jaccard_join, quality_rules
+from ratebook.llm import (
+    chat_format,
+    decontamination,
+    jaccard_join,
+    mixing,
+    pii,
+    quality_ranker,
+    quality_rules,
+    secret_scan,
+    spans,
+    token_counts,
+    warc,
+)
 from ratebook.llm.shingles import Similarity
 from ratebook.sources import scratch
 
+# The corpus names no domains, so the recipe assigns them: sources are web text unless listed here.
+RECIPE = mixing.Recipe(
+    source_domains={
+        **dict.fromkeys(("src1", "src2", "src3", "src4", "src5", "src6"), "books"),
+        **dict.fromkeys(("src7", "src8", "src9", "src10", "src11", "src12"), "forums"),
+    },
+    default_domain="web",
+    domain_weights={"web": 50, "books": 30, "forums": 20},
+    language_weights={"en": 4, "de": 2, "fr": 2, "es": 2},
+    source_weights={"src0": 6},
+    max_epochs=2,
+)
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """The Parquet table `name` of the folder."""
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents of a training mix as large as the corpus, once for each epoch that uses them."""
+    return mixing.mix(read_table(spark, sf_dir, "documents"), RECIPE)
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's secrets, with counts and a digest of those that patterns find."""
+    found = secret_scan.scan_for_secrets(read_table(spark, sf_dir, "documents"))
+    return _span_report(found, secret_scan.PATTERN_KINDS)
+
+
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's component and links, at 90 percent similarity of three-word shingles."""
     docs = read_table(spark, sf_dir, "documents")
     return jaccard_join.similarity_classes(docs, Similarity(shingle_words=3, min_percent=90))
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data, with counts and a digest of the four core kinds."""
+    found = pii.scan_for_personal_data(read_table(spark, sf_dir, "documents"))
+    return _span_report(found, pii.CORE_KINDS)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, once for each such item."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, learned without the labels of a held-out quarter of the ids."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    scores = quality_ranker.score_quality(docs, labels.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
+
+
+def chat_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each conversation as every one of its participants would have it as the assistant."""
+    return chat_format.rotate_perspectives(read_table(spark, sf_dir, "conversations"))
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of unigram tokens under the default vocabulary."""
+    docs = read_table(spark, sf_dir, "documents")
+    return token_counts.count_tokens(docs, token_counts.load_vocabulary())
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page as it is read back from WARC archives, which are written to scratch space."""
+    folder = scratch.new_folder(spark, "archives")
+    warc.write_archives(read_table(spark, sf_dir, "pages"), folder)
+    return warc.page_index(warc.read_archives(spark, folder, keep_payloads=False))
+
+
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measurements and failed rules, and the verdicts of both policies."""
     judged = quality_rules.apply_policy(_stored_ledger(spark, sf_dir)).withColumn(
@@ -37,3 +113,13 @@ def rule_ablation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _stored_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     return scratch.materialize(quality_rules.build_ledger(docs), "ledger")
+
+
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    every = F.col("spans")
+    return found.select(
+        "doc_id",
+        *(F.size(spans.of_kinds(every, kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(spans.as_text(spans.of_kinds(every, *base_kinds)), 256).alias("base_sha256"),
+        spans.as_text(every).alias("spans"),
+    )
