@@ -86,7 +86,8 @@ def score_quality(
     strengths = features.select("doc_id", array_sum(terms, "double").alias("strength"))
 
     margin = F.col("strength") - _threshold(strengths, labels, training.drop_share)
-    log_odds = margin + math.log(training.keep_score / (1 - training.keep_score))
+    # Large margins are damped, or their scores would all round to 1 and lose their order.
+    log_odds = F.asinh(margin) + math.log(training.keep_score / (1 - training.keep_score))
     score = 1 / (1 + F.exp(-log_odds))
     predicted = (score >= training.keep_score).cast("int")
     return strengths.select("doc_id", score.alias("score"), predicted.alias("predicted"), "strength")
