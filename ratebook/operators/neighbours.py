@@ -7,7 +7,7 @@ and each task keeps the best neighbours within its block. A pass is thus linear
 
 Every vector is compared with the pivots anyway, so the true neighbours of the pivots are known.
 They are a fresh random sample on which to measure the result so far, and the search stops when it
-is good enough. Vectors that fit into one block get their exact neighbours.
+is good enough. The steps are the same for any number of vectors.
 """
 
 import logging
@@ -15,7 +15,6 @@ import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +37,9 @@ _PAIRS = "id string, neighbour string, similarity double"
 _PREFIX_LENGTH = 4
 _POSITIONS_PER_SLAB = 256
 
+# A block holds this many times the root of the number of vectors, up to `Search.block_size`.
+_BLOCK_GROWTH = 3
+
 
 @dataclass(frozen=True)
 class Search:
@@ -46,14 +48,16 @@ class Search:
     Attributes:
         neighbours: Neighbours per vector.
         tolerance: How far the mean similarity may stay below that of the true neighbours.
-        block_size: Vectors that one task compares; it needs `16 * block_size**2` bytes.
+        block_size: The most vectors that one task compares; it needs `16 * block_size**2` bytes.
         pivots: Vectors drawn, and broadcast, in each pass.
+        max_passes: The search fails if it is not within the tolerance after this many.
     """
 
     neighbours: int = 5
     tolerance: float = 0.015
     block_size: int = 2048
     pivots: int = 256
+    max_passes: int = 50
 
     def __post_init__(self) -> None:
         if self.tolerance <= 0 or self.block_size < 2 * (self.neighbours + 1):
@@ -66,13 +70,11 @@ def nearest_neighbours(vectors: DataFrame, search: Search = Search()) -> DataFra
     `vectors` has a unique text `id`, and the `positions` and `values` of its non-zero entries.
     """
     vectors = scratch.materialize(vectors, "vectors")
-    total = vectors.count()
-    if total <= search.block_size:
-        return _best(_search_blocks(vectors.withColumn("block", F.lit(0)), search), search)
-
-    blocks = math.ceil(total / search.block_size)
+    total = max(1, vectors.count())
+    size = max(_BLOCK_GROWTH * math.sqrt(total), 2 * (search.neighbours + 1))
+    blocks = math.ceil(total / min(size, search.block_size))
     found = None
-    for seed in count():
+    for seed in range(search.max_passes + 1):
         drawn = vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(search.pivots)
         pivots = vectors.sparkSession.sparkContext.broadcast(drawn.toArrow())
         if found is not None:
@@ -80,13 +82,14 @@ def nearest_neighbours(vectors: DataFrame, search: Search = Search()) -> DataFra
             _logger.info("after %d passes, similarities fall short by %.4f", seed, shortfall)
             if shortfall <= search.tolerance:
                 return found
-        prefixed = scratch.materialize(_with_prefix(vectors, pivots), "prefixes")
+        prefixed = scratch.materialize(_with_prefix(vectors, pivots, 2 * blocks), "prefixes")
         placed = number_rows(prefixed, ["prefix", F.xxhash64("id", F.lit(seed))], "place")
         block = F.floor((F.col("place") - 1) * (blocks / total))
         pairs = _search_blocks(placed.withColumn("block", block), search)
         if found is not None:
             pairs = pairs.unionByName(found.drop("neighbour_rank"))
         found = scratch.materialize(_best(pairs, search), "neighbours")
+    raise RuntimeError(f"the neighbours are not good enough after {search.max_passes} passes")
 
 
 def _search_blocks(vectors: DataFrame, search: Search) -> DataFrame:
@@ -99,12 +102,15 @@ def _search_blocks(vectors: DataFrame, search: Search) -> DataFrame:
     return blocks.applyInArrow(within, _PAIRS)
 
 
-def _with_prefix(vectors: DataFrame, pivots: Broadcast) -> DataFrame:
-    """Add `prefix`: the numbers of each vector's nearest pivots, nearest first."""
+def _with_prefix(vectors: DataFrame, pivots: Broadcast, used: int) -> DataFrame:
+    """Add `prefix`: each vector's nearest among the first `used` pivots, nearest first.
+
+    With many more pivots than blocks, each block would be a mix of unrelated neighbourhoods.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = np.argsort(-_cosines(batch, pivots.value), axis=1)[:, :_PREFIX_LENGTH]
+            nearest = np.argsort(-_cosines(batch, pivots.value[:used]), axis=1)[:, :_PREFIX_LENGTH]
             yield batch.append_column("prefix", pa.array(nearest.tolist(), pa.list_(pa.int32())))
 
     return vectors.mapInArrow(add, f"{vectors.schema.toDDL()}, prefix array<int>")
@@ -138,7 +144,8 @@ def _shortfall(found: DataFrame, vectors: DataFrame, pivots: Broadcast, search:
         .groupBy("id")
         .agg(F.avg(F.col("possible") - F.col("similarity")).alias("gap"))
     )
-    return gaps.agg(F.avg("gap") + 2 * F.stddev_pop("gap") / F.sqrt(F.count("*"))).first()[0]
+    bound = F.avg("gap") + 2 * F.try_divide(F.stddev_pop("gap"), F.sqrt(F.count("*")))
+    return gaps.agg(bound).first()[0] or 0.0
 
 
 def _closest(queries: _Vectors, others: _Vectors, wanted: int) -> pa.Table:

@@ -75,9 +75,9 @@ def similarity_shortfall(found, rates):
     return pd.Series(gaps or [0.0]).mean()
 
 
-def test_neighbours_within_one_block_are_exact(spark, data_dir):
+def test_neighbours_in_the_sample_tables_are_within_the_tolerance(spark, data_dir):
     found = similar_currencies(spark, data_dir)
-    assert similarity_shortfall(found, Dataset(spark, data_dir).rates) < 1e-12
+    assert similarity_shortfall(found, Dataset(spark, data_dir).rates) < 0.02
 
 
 @pytest.mark.parametrize("currencies", [1, 3])
@@ -93,3 +93,10 @@ def test_neighbours_across_many_blocks_are_within_the_tolerance(spark):
     found = most_similar(rates, Search(block_size=64, pivots=100))
 
     assert 0 < similarity_shortfall(found, rates) < 0.02
+
+
+def test_a_search_that_stalls_fails_instead_of_returning_less(spark):
+    rates = frame(spark, market_rows(floating_market(100, 40)), schemas.RATES)
+
+    with pytest.raises(RuntimeError, match="not good enough"):
+        most_similar(rates, Search(tolerance=1e-9, max_passes=1))
