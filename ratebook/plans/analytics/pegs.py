@@ -7,9 +7,12 @@ currencies can share one quote, so its members are never all paired with each ot
 1. Each member meets the quote's anchors, its few members with the most shared quotes. That is
    linear in the quotes and joins almost everything that belongs together.
 2. Only a link between two of the resulting groups can still change anything. Those links are
-   searched for exactly, among the quotes that several groups share.
+   searched for exactly, among the quotes that several groups share. Where many groups share one,
+   currencies only meet if they also share a second quote, or a third.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +36,8 @@ def group_by_peg(rates: DataFrame, min_shared_rates: int = 5, anchors: int = 8)
     groups = connected_components(_links(_meetings_with_anchors(shared, anchors), min_shared_rates))
     some_have_not_met = not shared.where(F.col("members") > anchors + 1).isEmpty()
     if some_have_not_met:
-        crossing = _links(_meetings_across(groups, shared, min_shared_rates), min_shared_rates)
-        groups = connected_components(groups.union(crossing))
+        across = _meetings_across(groups, shared, min_shared_rates, anchors)
+        groups = connected_components(groups.union(_links(across, min_shared_rates)))
 
     members = _with_group(quotes.select("iso_currency").distinct(), groups)
     sizes = groups.groupBy(F.col("component").alias("group_code")).agg(
@@ -80,57 +83,81 @@ def _meetings_with_anchors(shared: DataFrame, anchors: int) -> DataFrame:
     return balanced_join(shared, partners, _QUOTE).where(F.col("iso_currency") != F.col("partner"))
 
 
-def _meetings_across(groups: DataFrame, shared: DataFrame, min_rates: int) -> DataFrame:
-    """Quotes that currencies of different `groups` share, among them all of every linked pair.
+def _meetings_across(groups: DataFrame, shared: DataFrame, min_rates: int, few: int) -> DataFrame:
+    """Quotes that currencies of different `groups` share, among them enough to link the groups."""
+    contested = scratch.materialize(_contested_quotes(groups, shared), "contested-quotes")
+    pairs = scratch.materialize(_candidate_pairs(contested, min_rates, few), "candidates")
+    of_partner = contested.select(F.col("iso_currency").alias("partner"), *_QUOTE)
+    own = balanced_join(contested, pairs, ["iso_currency"])
+    return balanced_join(own, of_partner, ["partner", *_QUOTE], "semi")
+
+
+def _candidate_pairs(contested: DataFrame, min_rates: int, few: int) -> DataFrame:
+    """Pairs from different groups, in number linear in the currencies at each table.
+
+    A table seats the currencies that share one quote. If only `few` of them are outside its largest
+    group, those meet everyone. A busier table is split into tables of two shared quotes, then of
+    three, and so on. At a table of `min_rates` quotes all are linked, so they only meet its host.
 
-    Of the rates that a linked pair shares, the least crowded is not among either currency's
-    `min_rates - 1` most crowded ones. So pairs are formed without those, which spares rates such
-    as 1.0 that many unrelated currencies touch, and are only then looked up at the crowded rates.
+    Quotes are added from the least crowded rate up. A linked pair still has further rates to go, so
+    no table is formed on a currency's most crowded ones, such as 1.0, before they are needed.
     """
-    contested = scratch.materialize(_contested_quotes(groups, shared), "contested-quotes")
-    is_crowded = F.col("crowding_rank") < min_rates
-    as_partner = [
-        *_QUOTE,
-        F.col("iso_currency").alias("partner"),
-        F.col("group_code").alias("partner_group"),
-    ]
-
-    # One of two currencies from different groups is always outside the quote's largest group.
-    outsiders = contested.where(~is_crowded & (F.col("group_code") != F.col("largest_group")))
-    at_rare_rates = (
-        balanced_join(outsiders, contested.where(~is_crowded).select(*as_partner), _QUOTE)
-        .where(F.col("group_code") != F.col("partner_group"))
-        .select("iso_currency", "partner", "rate")
+    seats = contested.where(F.col("crowding_rank") >= min_rates).select(
+        "iso_currency", "group_code", "crowding_rank", F.xxhash64(*_QUOTE).alias("table")
     )
-    at_rare_rates = scratch.materialize(at_rare_rates, "meetings")
-
-    pairs = at_rare_rates.drop("rate")
-    both_ways = pairs.union(pairs.select("partner", "iso_currency")).distinct()
-    crowded = contested.where(is_crowded).select("iso_currency", *_QUOTE)
-    at_crowded_rates = balanced_join(
-        balanced_join(crowded, both_ways, ["iso_currency"]),
-        contested.select(*as_partner),
-        ["partner", *_QUOTE],
-        "semi",
+    further = contested.select("iso_currency", *_QUOTE, F.col("crowding_rank").alias("next_rank"))
+    found = []
+    for missing in reversed(range(min_rates)):
+        seats = _at_mixed_tables(seats)
+        calm, busy = seats.where(F.col("outsiders") <= few), seats.where(F.col("outsiders") > few)
+        found.append(_outsiders_with_everyone(calm))
+        if busy.isEmpty():
+            break
+        if not missing:
+            found.append(busy.select("iso_currency", F.col("host").alias("partner")))
+            break
+        seats = (
+            balanced_join(busy, further, ["iso_currency"])
+            .where(F.col("next_rank").between(missing, F.col("crowding_rank") - 1))
+            .select("iso_currency", "group_code", "next_rank", F.xxhash64("table", *_QUOTE))
+            .toDF("iso_currency", "group_code", "crowding_rank", "table")
+        )
+    return reduce(stack, found).where(F.col("iso_currency") != F.col("partner")).distinct()
+
+
+def _at_mixed_tables(seats: DataFrame) -> DataFrame:
+    """The seats at tables with several groups, with the `largest_group`, `outsiders` and `host`."""
+    tables = (
+        seats.groupBy("table", "group_code")
+        .agg(F.count("*").alias("count"), F.min("iso_currency").alias("host"))
+        .groupBy("table")
+        .agg(
+            F.max(F.struct("count", "group_code"))["group_code"].alias("largest_group"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
+            F.min("host").alias("host"),
+        )
     )
-    return stack(at_rare_rates, at_crowded_rates)
+    mixed = scratch.materialize(tables.where(F.col("outsiders") > 0), "tables")
+    return scratch.materialize(balanced_join(seats, mixed, ["table"]), "seats")
+
+
+def _outsiders_with_everyone(seats: DataFrame) -> DataFrame:
+    """One of two currencies from different groups is always outside the largest group."""
+    outsiders = seats.where(F.col("group_code") != F.col("largest_group"))
+    everyone = seats.select("table", "iso_currency", "group_code").toDF("table", "partner", "theirs")
+    met = balanced_join(outsiders, everyone, ["table"])
+    return met.where(F.col("group_code") != F.col("theirs")).select("iso_currency", "partner")
 
 
 def _contested_quotes(groups: DataFrame, shared: DataFrame) -> DataFrame:
-    """The quotes that several groups share, each with the `largest_group` among its members.
+    """The quotes that several groups share, with each currency's `group_code`.
 
     `crowding_rank` orders a currency's rates, from the one that most currencies ever share.
     """
     grouped = _with_group(shared.select("iso_currency", *_QUOTE), groups)
     mixed = (
-        grouped.groupBy(*_QUOTE, "group_code")
-        .count()
-        .groupBy(*_QUOTE)
-        .agg(
-            F.count("*").alias("groups"),
-            F.sum("count").alias("members"),
-            F.max(F.struct("count", "group_code"))["group_code"].alias("largest_group"),
-        )
+        grouped.groupBy(*_QUOTE)
+        .agg(F.count_distinct("group_code").alias("groups"), F.count("*").alias("members"))
         .where(F.col("groups") > 1)
         # One row per rate and date is left, so the calendar bounds this window.
         .withColumn("crowd", F.max("members").over(Window.partitionBy("rate")))

@@ -6,6 +6,7 @@ from itertools import combinations, product
 import pytest
 
 from ratebook import schemas
+from ratebook.plans.analytics import pegs
 from ratebook.plans.analytics.pegs import group_by_peg
 from tests.helpers import bag, frame, rate_rows
 
@@ -50,3 +51,35 @@ def test_currencies_that_often_coincide_by_chance(spark, seed, anchors):
     rows = [row for n in range(50) for row in rate_rows(f"C{n}", choices(range(1, 11), k=20))]
 
     assert len(set(group_sizes(spark, rows, anchors=anchors).values())) > 1
+
+
+def test_unrelated_currencies_on_crowded_rates_make_few_candidates(spark, monkeypatch):
+    # 31 currencies share each quote, but two lines modulo a prime cross at most once.
+    lines = {
+        f"C{a}-{b}": [100 * n + (a * n + b) % 31 for n in range(1, 8)]
+        for a, b in product(range(31), repeat=2)
+    }
+    lines["X"] = lines["Y"] = [100 * n + n**3 % 31 for n in range(1, 6)]
+    rows = [row for code, rates in lines.items() for row in rate_rows(code, rates)]
+    candidates, find = [], pegs._candidate_pairs
+
+    def record(*arguments):
+        candidates.append(find(*arguments))
+        return candidates[0]
+
+    monkeypatch.setattr(pegs, "_candidate_pairs", record)
+
+    groups = group_by_peg(frame(spark, rows, schemas.RATES))
+
+    alone = [(code, code, 1) for code in lines if code.startswith("C")]
+    assert bag(groups) == bag([*alone, ("X", "X", 2), ("Y", "X", 2)])
+    assert candidates[0].count() < len(lines) / 10
+
+
+def test_a_crowd_that_never_anchors_its_own_quotes_is_linked_through_its_host(spark):
+    rows = [row for code in "WXYZ" for row in rate_rows(code, [1, 2, 3, 4, 5])]
+    for n, member in product(range(5), range(2)):
+        rows += rate_rows(f"A{n}{member}", [n + 1], start=n)
+        rows += rate_rows(f"A{n}{member}", range(100 * (n + 1), 100 * (n + 1) + 9), start=9)
+
+    assert group_sizes(spark, rows, anchors=1)["W"] == 4
