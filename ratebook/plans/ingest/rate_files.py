@@ -6,7 +6,7 @@ They are read as lines and split here, because Spark's CSV reader gives quotes a
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,6 +78,8 @@ def ingest_rate_files(
     file stream remembers the files, so old ones are not even opened. Each table records the
     batches that it holds, so a run that stops between the two writes doubles nothing. A name
     that begins with a dot or an underscore marks a file that is still being uploaded.
+
+    A large file may come in parts, inside a folder called `file_name=<its name>`.
     """
     rates = Table.open_or_create(spark, f"{output}/rates", FILED_RATES)
     quarantined = Table.open_or_create(spark, f"{output}/quarantined", REJECTED_LINES)
@@ -88,9 +90,18 @@ def ingest_rate_files(
             if not table.has_committed(batch):
                 table.append(parsed.where(belongs).select(*table.schema.names), batch=batch)
 
-    # Spark gives the name as part of a URI, where a plus sign stands for itself.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(inbox)
-    lines = files.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    lines = reader.text(inbox).select(_file_name(), "value").toDF("file_name", "line_text")
     drain(spark, for_each_batch(parse_lines(lines), store, f"{output}/checkpoint"))
     return IngestedFiles(rates.latest(), quarantined.latest())
+
+
+def _file_name() -> Column:
+    """Spark gives the path as a URI. In the name of a folder of parts, it escapes once more."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    of_folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
+    own = unescaped(F.col("_metadata.file_name"))
+    return F.when(of_folder == "", own).otherwise(unescaped(unescaped(of_folder)))
