@@ -222,14 +222,14 @@ def _kind() -> Column:
     activity = {side: _typical_move(side) * (1 - _flat_share(side)) for side in ("before", "after")}
     pegged = {side: _flat_share(side) >= _PEGGED_SHARE for side in ("before", "after")}
     reanchored = F.col("anchor_after").isNotNull() & ~F.equal_null("anchor_before", "anchor_after")
-    jumped = F.col("jumped")
+    jumped, lost = F.col("jumped"), F.col("anchor_lost")
     return (
-        F.when(F.col("anchor_gained") | (jumped & reanchored), "new_anchor")
+        F.when(F.col("anchor_gained") | ((jumped | lost) & reanchored), "new_anchor")
         .when(jumped & (F.abs("log_return") >= _REDENOMINATION), "redenomination")
         .when(pegged["before"] & ~pegged["after"], "peg_broken")
         .when(~pegged["before"] & pegged["after"], "peg_started")
         .when(jumped, F.when(F.col("log_return") < 0, "devaluation").otherwise("revaluation"))
-        .when(F.col("anchor_lost"), "anchor_lost")
+        .when(lost, "anchor_lost")
         .when(activity["after"] > activity["before"], "more_volatile")
         .otherwise("less_volatile")
     )

@@ -185,6 +185,17 @@ def test_planted_breaks_are_found_and_nothing_else(spark):
     assert all(abs((row.break_date - FIRST_DAY).days - 120) <= 3 for row in found)
 
 
+def test_an_anchor_that_another_follows_after_a_pause_is_not_called_lost(spark):
+    market = floating_market(8, 240)
+    old, own, new = (np.diff(np.log(market[code])) for code in ("C000", "C007", "C001"))
+    market["C007"] = np.exp(np.cumsum([0, *old[:120], *own[120:130], *new[130:]]))
+
+    found = find_breaks(frame(spark, market_rows(market), schemas.RATES))
+
+    changes = bag(found.where("iso_currency = 'C007'").select("kind", "anchor_after"))
+    assert set(changes) == {("new_anchor", "C001")}
+
+
 def test_breaks_in_awkward_rows_fall_on_quoted_dates(spark, awkward_data):
     found = bag(queries.regime_breaks(spark, awkward_data).select("iso_currency", "break_date"))
     assert found <= bag(local_returns(Dataset(spark, awkward_data).rates).index)
