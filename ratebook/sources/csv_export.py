@@ -3,6 +3,8 @@
 Each export is a new numbered edition, `<root>/edition-000002/`. Spark marks it with `_SUCCESS`
 once it is whole, and from then on it replaces the earlier ones. An export that stops halfway thus
 never takes away the one before, and a mistyped `root` never destroys what was there.
+
+Other programs find the export through `<root>/_CURRENT_EDITION`, a file that holds its folder name.
 """
 
 import re
@@ -25,6 +27,10 @@ _FORMAT = {
 # null is something that never occurs.
 _READING = {"nullValue": "\0null\0", "multiLine": True, "mode": "FAILFAST"}
 _EDITION_NAME = re.compile(r"edition-(\d+)")
+_POINTER = "_CURRENT_EDITION"
+
+# A field may hold a line break, so a file cannot be split for reading and must stay small.
+_ROWS_PER_FILE = 1_000_000
 
 
 def write_export(rows: DataFrame, root: str, *, partition_by: Sequence[str] = ()) -> str:
@@ -32,10 +38,12 @@ def write_export(rows: DataFrame, root: str, *, partition_by: Sequence[str] = ()
     number = max(_edition_numbers(rows.sparkSession, root), default=0) + 1
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    writer = rows.write.options(**_FORMAT).partitionBy(*partition_by)
+    writer = rows.write.options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.csv(_edition_folder(root, number))
-    return _edition_folder(root, number)
+    edition = _edition_folder(root, number)
+    writer.partitionBy(*partition_by).csv(edition)
+    Folder(rows.sparkSession, root).update_text(_POINTER, edition.rpartition("/")[2])
+    return edition
 
 
 def current_edition(spark: SparkSession, root: str) -> str:

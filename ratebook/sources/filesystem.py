@@ -43,6 +43,15 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a small file appear whole, or raise `FileExistsError` if the name is taken."""
+        self._write_whole(name, text, self._hadoop.Options.Rename.NONE)
+
+    def update_text(self, name: str, text: str) -> None:
+        """Give a small file new content, so that a reader sees all of the old or of the new."""
+        self._write_whole(name, text, self._hadoop.Options.Rename.OVERWRITE)
+
+    def _write_whole(self, name: str, text: str, if_taken: object) -> None:
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = if_taken
         draft = self._hadoop.Path(self._path, f".{uuid4().hex}.draft")
         final = self._hadoop.Path(self._path, name)
         stream = self._fs.create(draft, False)
@@ -53,7 +62,7 @@ class Folder:
         # FileContext refuses to rename over a file; FileSystem does so on some stores.
         context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._conf)
         try:
-            context.rename(draft, final, self._gateway.new_array(self._hadoop.Options.Rename, 0))
+            context.rename(draft, final, options)
         except Py4JJavaError as error:
             self._fs.delete(draft, False)
             if self._fs.exists(final):
@@ -68,6 +77,11 @@ class Folder:
             self._fs.deleteOnExit(child)
         return child.toString()
 
+    def remove_early(self) -> None:
+        """Remove the folder now, but only if this application made it to last `until_exit`."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)
+
     @contextmanager
     def short_lived_child(self, label: str) -> Iterator[str]:
         """Create a uniquely named subfolder that lasts until the `with` block ends."""

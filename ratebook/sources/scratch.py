@@ -42,6 +42,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_folder(spark)).new_child(label, until_exit=True)
 
 
+def free(spark: SparkSession, folder: str) -> None:
+    """Remove a folder from `new_folder` before the application ends. Any other is left alone."""
+    Folder(spark, folder).remove_early()
+
+
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space taken inside a `with` block at its end, for jobs that never stop."""

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from ratebook.sources import scratch
 
+# The scratch folder that was made for each table.
+_folders: dict[WorkingTable, str] = {}
+
 
 @dataclass(frozen=True)
 class WorkingTable:
@@ -24,19 +27,14 @@ class WorkingTable:
     @classmethod
     def create(cls, spark: SparkSession, name: str, schema: StructType) -> WorkingTable:
         """An empty table with the given columns, in place of one left by an earlier run."""
-        table = cls(spark, name)
-        table.drop()
-        spark.read.schema(schema).parquet(scratch.new_folder(spark, name)).createTempView(name)
-        return table
+        return cls(spark, name)._name_folder(scratch.new_folder(spark, name), schema)
 
     @classmethod
     def snapshot(cls, name: str, rows: DataFrame) -> WorkingTable:
         """A table of `rows` as they are now, in place of one left by an earlier run."""
-        stored = scratch.materialize(rows, name)
-        table = cls(rows.sparkSession, name)
-        table.drop()
-        stored.createTempView(name)
-        return table
+        folder = scratch.new_folder(rows.sparkSession, name)
+        rows.write.mode("append").parquet(folder)
+        return cls(rows.sparkSession, name)._name_folder(folder, rows.schema)
 
     def read(self) -> DataFrame:
         """The rows that the table holds."""
@@ -51,5 +49,12 @@ class WorkingTable:
         self.snapshot(self.name, self.read().where(~F.coalesce(condition, F.lit(False))))
 
     def drop(self) -> None:
-        """Forget the table if it exists. Its files go with the rest of the scratch space."""
+        """Remove the table and its files, if it exists. Frames read from it stop working."""
         self.spark.catalog.dropTempView(self.name)
+        if folder := _folders.pop(self, None):
+            scratch.free(self.spark, folder)
+
+    def _name_folder(self, folder: str, schema: StructType) -> WorkingTable:
+        self.spark.read.schema(schema).parquet(folder).createOrReplaceTempView(self.name)
+        _folders[self] = folder
+        return self

@@ -44,6 +44,15 @@ def test_a_scope_frees_only_what_was_made_inside_it(spark):
     assert Path(outside).is_dir() and not Path(inside).exists()
 
 
+def test_only_scratch_folders_can_be_freed(spark, tmp_path):
+    own = scratch.new_folder(spark, "own")
+
+    scratch.free(spark, own)
+    scratch.free(spark, str(tmp_path))
+
+    assert tmp_path.is_dir() and not Path(own).exists()
+
+
 def test_literal_rows_keep_their_types_and_wall_clock_times(spark, far_from_utc):
     row = (2**40, 1, None, None, datetime(2019, 3, 10, 2, 30, 0, 1))
     rows = literal_rows(spark, [row], schemas.OBSERVATIONS)
@@ -100,6 +109,7 @@ def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path):
 
     assert bag(read_export(spark, root, LABELS)) == bag([(1, "new")])
     assert [folder.name for folder in Path(edition).glob("id=*")] == ["id=1"]
+    assert tmp_path / (tmp_path / "_CURRENT_EDITION").read_text() == Path(edition)
 
 
 def test_a_dataset_prefers_a_live_table_and_a_dry_run_leaves_it_alone(spark, tmp_path):
