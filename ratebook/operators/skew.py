@@ -6,7 +6,7 @@ that the sample misjudges costs time, never rows.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,27 +61,10 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return None if parts is None else parts > 1
 
 
-def per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    steps: Callable[[DataFrame], DataFrame],
-    *,
-    in_key_order: bool = False,
-) -> DataFrame:
-    """Apply `steps`, aggregations and windows that each stay within `keys`.
+def parts_for_any_key(rows: DataFrame) -> Column:
+    """Into how many parts to split every key, where `rows` cannot be sampled.
 
-    Ordinary keys are shuffled once, after which all steps run in place. Hot keys are left to
-    Spark's own plan, which shuffles for each step but aggregates before it does.
-
-    Args:
-        in_key_order: Give each task a range of keys, so that the result can be written to
-            partitions by the first key without another shuffle.
+    The other side of a join is copied once per part, so this grows with the root of the tasks.
     """
-
-    def shuffled_once(ordinary: DataFrame) -> DataFrame:
-        return ordinary.repartitionByRange(*keys) if in_key_order else ordinary.repartition(*keys)
-
-    is_hot = hot_key_condition(rows, keys)
-    if is_hot is None:
-        return steps(shuffled_once(rows))
-    return steps(shuffled_once(rows.where(~is_hot))).unionByName(steps(rows.where(is_hot)))
+    all_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.lit(_PARTS_PER_TASK * math.ceil(math.sqrt(all_tasks)))

@@ -7,7 +7,7 @@ count as one date.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.dates import timestamp_literal, utc_now
@@ -21,17 +21,22 @@ def stamp(observations: DataFrame, loaded_at: datetime | None = None) -> DataFra
     return observations.withColumn("createdate", moment)
 
 
-def latest_versions(observations: DataFrame) -> DataFrame:
-    """The newest version of each observation.
+def latest_versions(observations: DataFrame, *, only_repeated: bool = False) -> DataFrame:
+    """The newest version of each observation, or of each one that has several.
 
     Every task reduces its rows before the shuffle, so a key with any number of versions costs
     one row per task.
     """
-    return (
-        observations.groupBy(*OBSERVATION_KEY)
-        .agg(F.max(F.struct("createdate", "data_value")).alias("newest"))
-        .select(*OBSERVATION_KEY, "newest.data_value", "newest.createdate")
+    keys = observations.groupBy(*OBSERVATION_KEY).agg(
+        F.max(version_order()).alias("newest"), F.count("*").alias("versions")
     )
+    chosen = keys.where(F.col("versions") > 1) if only_repeated else keys
+    return chosen.select(*OBSERVATION_KEY, "newest.data_value", "newest.createdate")
+
+
+def version_order() -> Column:
+    """A value that is greater for the newer of two versions."""
+    return F.struct("createdate", "data_value")
 
 
 def current_observations(observations: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ratebook import schemas
 from ratebook.functions.parsing import is_blank, parse_id, parse_number
 from ratebook.operators.joins import balanced_join
+from ratebook.sources import scratch
 from ratebook.sources.table import Table
 
 OK = "ok"
@@ -75,6 +76,7 @@ def sort_batch(converted: DataFrame, folder: str) -> SortedBatch:
     The folder belongs to one batch: a second run replaces what the first one wrote.
     """
     spark = converted.sparkSession
+    converted = scratch.materialize(converted, "converted")
     accepted = Table.open_or_create(spark, f"{folder}/accepted", ACCEPTED)
     quarantined = Table.open_or_create(spark, f"{folder}/quarantined", QUARANTINED)
     is_ok = F.col("status") == OK

@@ -1,7 +1,7 @@
 """Jobs that remove rows from the store.
 
-Each rewrites only the indexes that it concerns and ends in one commit. If it stops before that,
-the store is as it was.
+Each rewrites only the indexes that lose a row and ends in one commit. If it stops before that, the
+store is as it was. A job with nothing to do writes no file and makes no version.
 """
 
 from collections.abc import Collection
@@ -14,32 +14,38 @@ from ratebook.config import FX_INDEX, RateIndex
 from ratebook.functions.tickers import tickers_of
 from ratebook.operators.joins import balanced_join
 from ratebook.operators.pairs import items_on_level
-from ratebook.operators.skew import per_key
 from ratebook.operators.unions import stack
 from ratebook.operators.versions import latest_versions, stamp
 from ratebook.plans.ingest.staged import convert, sort_batch
-from ratebook.schemas import SERIES_KEY
+from ratebook.schemas import OBSERVATION_KEY, OBSERVATIONS
+from ratebook.sources import scratch
+from ratebook.sources.literals import literal_rows
 from ratebook.sources.store import read_indexes
 from ratebook.sources.table import Table
 
 
 def keep_latest_versions(target: Table, listed_indexes: DataFrame) -> Table:
     """Delete all but the newest version of each observation in the listed indexes."""
-    listed = _listed(target, listed_indexes)
-    winners = _winners(read_indexes(target, listed))
-    return target.replace_partitions(listed, winners, rebalance=False)
+    return merge_observations(target, literal_rows(target.spark, [], OBSERVATIONS), listed_indexes)
 
 
 def merge_observations(target: Table, batch: DataFrame, listed_indexes: DataFrame) -> Table:
     """Add the stamped observations of `batch`; in the listed indexes, the newest version wins.
 
-    Other indexes keep all their rows, old and new, and are not rewritten.
+    One scan of the listed indexes finds the keys with several versions. A second one rewrites the
+    indexes that have such a key. Everywhere else, the batch is merely appended.
     """
-    listed = _listed(target, listed_indexes)
-    is_listed = F.col("index_id").isin(listed)
-    winners = _winners(stack(read_indexes(target, listed), batch.where(is_listed)))
-    unlisted = batch.where(~is_listed).hint("rebalance", "index_id")
-    return target.replace_partitions(listed, stack(winners, unlisted), rebalance=False)
+    listed = target.partitions_of(listed_indexes.where(F.col("index_id").isNotNull()))
+    contenders = stack(read_indexes(target, listed), batch.where(F.col("index_id").isin(listed)))
+    winners = scratch.materialize(latest_versions(contenders, only_repeated=True), "winners")
+    affected = target.partitions_of(winners)
+    if not affected and batch.isEmpty():
+        return target
+    rows = stack(read_indexes(target, affected), batch)
+    # Adaptive execution can split a hot key of this join, which spares a third scan to find it.
+    same_key = [rows[name].eqNullSafe(winners[name]) for name in OBSERVATION_KEY]
+    unopposed = rows.join(winners, same_key, "anti")
+    return target.replace_partitions(affected, stack(unopposed, winners))
 
 
 def merge_staged_batch(
@@ -74,12 +80,3 @@ def purge_excluded(target: Table, items: DataFrame, index: RateIndex = FX_INDEX)
 def compact(target: Table, partitions: Collection[int]) -> Table:
     """Rewrite `partitions` with the same rows in few files. Every append adds small ones."""
     return target.replace_partitions(partitions, target.read(partitions))
-
-
-def _winners(observations: DataFrame) -> DataFrame:
-    """The newest versions. The shuffle that finds them also lays them out, series by series."""
-    return per_key(observations, SERIES_KEY, latest_versions, in_key_order=True)
-
-
-def _listed(target: Table, listed_indexes: DataFrame) -> list[int]:
-    return target.partitions_of(listed_indexes.where(F.col("index_id").isNotNull()))

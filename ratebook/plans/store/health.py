@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.dates import weekdays_between
 from ratebook.operators.joins import balanced_join
-from ratebook.operators.skew import per_key
 from ratebook.operators.unions import stack
 from ratebook.schemas import OBSERVATION_KEY, SERIES_KEY
 from ratebook.sources import scratch
@@ -70,10 +69,6 @@ def revisions(observations: DataFrame) -> DataFrame:
 
     `distinct_values`, in which null counts as a value, is 1 if it was only ever reloaded.
     """
-    return per_key(observations, SERIES_KEY, _revisions)
-
-
-def _revisions(observations: DataFrame) -> DataFrame:
     values = observations.groupBy(*OBSERVATION_KEY, "data_value").agg(
         F.count("*").alias("versions"),
         F.min("createdate").alias("first_loaded_at"),
@@ -98,10 +93,6 @@ def _revisions(observations: DataFrame) -> DataFrame:
 
 def weekday_gaps(observations: DataFrame) -> DataFrame:
     """Each two neighbouring stored dates of a series that have weekdays between them."""
-    return per_key(observations, SERIES_KEY, _weekday_gaps)
-
-
-def _weekday_gaps(observations: DataFrame) -> DataFrame:
     # Distinct dates first, so the calendar bounds the window of a series.
     dates = observations.select(*OBSERVATION_KEY).dropna(subset="data_timestamp").distinct()
     in_date_order = Window.partitionBy(*SERIES_KEY).orderBy("data_timestamp")

@@ -9,7 +9,6 @@ from ratebook.functions.dates import timestamp_literal
 from ratebook.functions.tickers import DOLLAR
 from ratebook.operators.joins import balanced_join
 from ratebook.operators.quotes import daily_quotes, fill_calendar
-from ratebook.operators.skew import per_key
 from ratebook.operators.versions import current_observations, latest_versions
 from ratebook.schemas import OBSERVATION_KEY, SERIES_KEY
 from ratebook.sources import scratch
@@ -25,7 +24,7 @@ def as_known_at(observations: DataFrame, moment: datetime) -> DataFrame:
 
 def latest_values(observations: DataFrame, definitions: DataFrame, items: DataFrame) -> DataFrame:
     """The newest value of each series, its tickers, and its change since the value before."""
-    series = per_key(observations, SERIES_KEY, _last_two_values)
+    series = _last_two_values(observations)
     index_tickers = definitions.select(F.col("id").alias("index_id"), "ticker")
     item_tickers = items.select(F.col("id").alias("granularity_item_id"), "granularity1")
     labelled = balanced_join(series, index_tickers, ["index_id"], "left")
@@ -57,10 +56,6 @@ def _last_two_values(observations: DataFrame) -> DataFrame:
 
 def monthly_bars(observations: DataFrame) -> DataFrame:
     """The opening, highest, lowest, closing and mean value of each series in each month."""
-    return per_key(observations, SERIES_KEY, _monthly_bars)
-
-
-def _monthly_bars(observations: DataFrame) -> DataFrame:
     mean = F.avg("data_value")
     return (
         _current_values(observations)

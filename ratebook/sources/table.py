@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import logging
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -35,6 +36,9 @@ _DATA_PREFIX = "data/"
 _PARTITION_COLUMN = "part"
 _ONLY_PARTITION = 0
 
+# A manifest names every folder, so partitions must be few: indexes or periods, not series.
+_MOST_PARTITIONS = 100_000
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Open it again and rerun the job."""
@@ -154,7 +158,21 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that `rows` fall into: one number for each folder a write would make."""
-        return sorted(row[0] for row in rows.select(self._partition()).distinct().collect())
+        numbers = rows.select(self._partition().alias("number")).distinct().orderBy("number")
+        found = numbers.take(_MOST_PARTITIONS + 1)
+        if len(found) > _MOST_PARTITIONS:
+            raise ValueError(f"the rows fall into over {_MOST_PARTITIONS} partitions")
+        return [row.number for row in found]
+
+    def last_written(self, partition: int) -> DataFrame | None:
+        """The rows that the latest write added to `partition`, or None if there was no write."""
+        own = [folder for folder in self.manifest.folders if _partition_of(folder) == partition]
+        return self._read_folders(own[-1:]) if own else None
+
+    def fragmented(self, folders: int) -> list[int]:
+        """The partitions that appends have split into at least that many folders."""
+        counts = Counter(map(_partition_of, self.manifest.folders))
+        return sorted(partition for partition, count in counts.items() if count >= folders)
 
     def unused_folders(self) -> list[str]:
         """The data folders that this version does not read: replaced ones and unfinished writes.

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratebook import schemas
+from ratebook.session import session_settings
 from ratebook.sources.filesystem import Folder
 
 FIRST_DAY = date(2019, 1, 1)
@@ -67,6 +68,22 @@ def plan_of(rows: DataFrame) -> str:
     return helper.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def scans_of(spark: SparkSession, file_name: str) -> Iterator[list[str]]:
+    """After the block, the list holds the plan of each query in it that read `file_name`."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        known = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [known.apply(i) for i in range(known.size())]
+
+    plans, last = [], max((run.executionId() for run in executions()), default=-1)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+    new = (run.physicalPlanDescription() for run in executions() if run.executionId() > last)
+    plans += [plan for plan in new if file_name in plan]
+
+
 @contextmanager
 def dying_before_commit(after: int = 0) -> Iterator[None]:
     """Expect the block's job to die with its data written, once `after` commits are through."""

@@ -1,6 +1,7 @@
 """Rewrites of the store."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +33,26 @@ def test_deduplicating_is_idempotent_and_leaves_unlisted_indexes_unopened(exampl
     assert files_of(store, 4789) == unlisted
 
 
+def test_a_second_deduplication_writes_no_file_and_makes_no_version(example, store):
+    clean = rewrites.keep_latest_versions(store, example.listed_indexes)
+    files = sorted(Path(store.root).rglob("*"))
+
+    assert rewrites.keep_latest_versions(clean, example.listed_indexes).version == clean.version
+    assert sorted(Path(store.root).rglob("*")) == files
+
+
+def test_a_small_batch_rewrites_only_the_index_in_which_it_revises_a_row(spark, store):
+    listed = frame(spark, [(4884,), (4789,), (99,)], schemas.INDEX_LIST)
+    clean = rewrites.keep_latest_versions(store, listed)
+    untouched, extended = files_of(store, 4789), files_of(store, 99)
+    batch = [(4884, 1, STORED, 9.0, LOAD_TIME), (99, 7, None, 1.0, LOAD_TIME)]
+
+    after = rewrites.merge_observations(clean, frame(spark, batch, schemas.OBSERVATIONS), listed)
+
+    assert bag(after.read()) == bag([*batch, OBSERVATIONS[2], *OBSERVATIONS[4:]])
+    assert files_of(store, 4789) == untouched and set(files_of(store, 99)) > set(extended)
+
+
 def test_purging_can_empty_an_index_and_rewrites_no_other(example, store):
     unaffected = files_of(store, 4884)
 

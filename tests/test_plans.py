@@ -11,7 +11,7 @@ from ratebook.plans.loads.daily import last_loaded_date, rates_after
 from ratebook.plans.worksheet.progress import index_preview
 from ratebook.session import session_settings
 from tests.comparison import run_sql
-from tests.helpers import bag, plan_of
+from tests.helpers import bag, plan_of, scans_of
 
 QUERIES = queries_by_name()
 
@@ -51,11 +51,11 @@ def test_a_large_catalog_is_not_broadcast(example, as_if_huge):
         ("quality.reciprocal_check", 0),
         ("quality.stale_runs", 2),
         ("store.as_of_snapshot", 1),
-        ("store.latest_values", 1),
-        ("store.monthly_bars", 1),
+        ("store.latest_values", 2),
+        ("store.monthly_bars", 2),
         ("store.numbered_versions", 1),
-        ("store.revision_report", 1),
-        ("store.series_gaps", 1),
+        ("store.revision_report", 2),
+        ("store.series_gaps", 2),
         ("worksheet.newest_rates", 0),
     ],
 )
@@ -66,6 +66,24 @@ def test_shuffles_are_few_and_no_row_visits_python(spark, small_data, name, shuf
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", " ".join(used))
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("maintenance.deduplicated_store", 3),
+        ("maintenance.store_with_batch_merged", 3),
+        ("store.latest_values", 1),
+        ("store.monthly_bars", 1),
+        ("store.revision_report", 1),
+        ("store.series_gaps", 1),
+    ],
+)
+def test_reports_scan_the_store_once_and_rewrites_twice_more(spark, small_data, name, scans):
+    with scans_of(spark, "indx_index_data.parquet") as plans:
+        QUERIES[name](spark, small_data).toArrow()
+
+    assert len(plans) == scans
+
+
 @pytest.mark.parametrize(
     ("name", "ordered_columns"),
     [
