@@ -25,7 +25,7 @@ OPTIONS = {
     "observations": {"help": "stored observations"},
     "staged": {"help": "a text-typed batch of observations"},
     "listed": {"help": "ids of the indexes that keep only newest versions"},
-    "target": {"help": "the table to change"},
+    "target": {"help": "the table to change; loads that only append also take catalog:<db.table>"},
     "definitions": {"help": "the table of index definitions"},
     "levels": {"help": "the table of granularity levels"},
     "table": {"choices": commands.TABLE_NAMES, "help": "which of the declared tables it is"},
@@ -51,6 +51,11 @@ OPTIONS = {
     "files_per_batch": {"type": int, "help": "the most files that one batch reads"},
     "name": {"choices": queries_by_name(), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "the folder of input tables"},
+    "parameter": {
+        "action": "append",
+        "metavar": "NAME=VALUE",
+        "help": "a value for the query, such as code=EUR or after=2020-01-31; may be repeated",
+    },
 }
 
 
@@ -59,7 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         "ratebook",
         description="Exchange-rate jobs on Spark.",
-        epilog="An input is a table made by create-table, plain Parquet, or catalog:<db.table>.",
+        epilog="An input is a table made by create-table, plain Parquet, or catalog:<db.table>. "
+        "If it calls its columns otherwise, append their names: rates.parquet#rate_date=date.",
     )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")

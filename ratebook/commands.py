@@ -13,7 +13,7 @@ from ratebook.config import DRAFT_INDEX, FX_INDEX, RateIndex
 from ratebook.plans.catalog import registration
 from ratebook.plans.exports import publications
 from ratebook.plans.ingest.rate_files import ingest_rate_files
-from ratebook.plans.listing import queries_by_name
+from ratebook.plans.listing import parse_parameters, queries_by_name
 from ratebook.plans.loads import by_name, gaps
 from ratebook.plans.loads.catch_up import run_catch_up
 from ratebook.plans.loads.daily import run_daily_update
@@ -22,6 +22,7 @@ from ratebook.plans.loads.revisions import load_revised_values
 from ratebook.plans.maintenance import rewrites
 from ratebook.sources.dataset import create_declared_table, read_location, require_columns
 from ratebook.sources.jdbc import Database
+from ratebook.sources.store import open_target
 from ratebook.sources.table import Table
 from ratebook.streaming import corrections, loads, messages, monitor, runner, sessions
 
@@ -85,7 +86,7 @@ def daily_update(
     run_daily_update(
         read_location(spark, rates, schemas.RATES),
         read_location(spark, items, schemas.ITEMS),
-        Table.open(spark, target),
+        open_target(spark, target),
         index,
         since=since,
         loaded_at=loaded_at,
@@ -122,7 +123,7 @@ def fill_gaps(
     GAP_LOADS[missing](
         read_location(spark, rates, schemas.RATES),
         read_location(spark, items, schemas.ITEMS),
-        Table.open(spark, target),
+        open_target(spark, target),
         index,
     )
 
@@ -140,7 +141,7 @@ def catch_up(
     result = run_catch_up(
         read_location(spark, feed, schemas.FEED),
         read_location(spark, items, schemas.ITEMS),
-        Table.open(spark, target),
+        open_target(spark, target),
         index,
     )
     result.log.write.mode("append").parquet(output)
@@ -162,7 +163,7 @@ def load_by_name(
         read_location(spark, items, schemas.ITEMS),
         index,
     )
-    by_name.stage_and_insert(history, Table.open(spark, target))
+    by_name.stage_and_insert(history, open_target(spark, target))
 
 
 def merge_batch(
@@ -292,9 +293,17 @@ def stream_feed(
     _run_stream(spark, FEED_JOBS[job](feed, output, checkpoint), every)
 
 
-def query(spark: SparkSession, *, name: str, data: str, output: str | None = None) -> None:
+def query(
+    spark: SparkSession,
+    *,
+    name: str,
+    data: str,
+    output: str | None = None,
+    parameter: list[str] | None = None,
+) -> None:
     """Run a report or a dry run. Write it to a new Parquet folder, or show its first rows."""
-    result = queries_by_name()[name](spark, data)
+    chosen = queries_by_name()[name]
+    result = chosen(spark, data, **parse_parameters(chosen, parameter or []))
     if output is None:
         result.show(truncate=False)
     else:

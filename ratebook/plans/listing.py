@@ -1,7 +1,8 @@
 """Finding the queries, and the SQL that states their results."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date, datetime
 from importlib import import_module
 from pathlib import Path
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PARSERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 _QUERY_MODULES = (
     "analytics.queries",
     "catalog.queries",
@@ -38,6 +41,19 @@ def queries_by_name() -> dict[str, Query]:
     return found
 
 
+def parse_parameters(query: Query, assignments: Iterable[str]) -> dict[str, object]:
+    """Texts like `after=2020-01-31` as typed keyword arguments of `query`."""
+    _, _, *optional = inspect.signature(query).parameters.values()
+    parsers = {parameter.name: _PARSERS[parameter.annotation] for parameter in optional}
+    values = {}
+    for assignment in assignments:
+        name, equals, text = assignment.partition("=")
+        if not equals or name not in parsers:
+            raise ValueError(f"cannot use {assignment!r}: the query takes {sorted(parsers)}")
+        values[name] = parsers[name](text)
+    return values
+
+
 def plain_sql(query: Query) -> str | None:
     """The DuckDB SQL beside `query` that states what it returns, or None if that is not fixed."""
     statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")

@@ -13,7 +13,7 @@ from ratebook.operators.pairs import items_on_level
 from ratebook.operators.versions import stamp
 from ratebook.plans.catalog.entries import publishable_currencies
 from ratebook.sources import scratch
-from ratebook.sources.table import Table
+from ratebook.sources.store import Target
 from ratebook.sources.working_table import WorkingTable
 
 # The layout in which observations are staged and looked over before they are inserted.
@@ -25,17 +25,13 @@ CHECK_LAYOUT = schemas.columns(
 )
 
 
-def match_names(
-    currencies: DataFrame, items: DataFrame, index: RateIndex = DRAFT_INDEX
-) -> DataFrame:
+def match_names(currencies: DataFrame, items: DataFrame, level_id: int) -> DataFrame:
     """`iso_currency` and `granularity_item_id` wherever an item is described by a currency's name.
 
     Case and trailing spaces are ignored. A name that is shared gives every combination.
     """
-    names = publishable_currencies(currencies, index).select(
-        "iso_currency", match_key("currency_desc").alias("name")
-    )
-    described = items_on_level(items, index.level_id).select(
+    names = currencies.select("iso_currency", match_key("currency_desc").alias("name"))
+    described = items_on_level(items, level_id).select(
         F.col("id").alias("granularity_item_id"), match_key("description").alias("name")
     )
     return balanced_join(names, described, ["name"]).drop("name")
@@ -44,9 +40,13 @@ def match_names(
 def history_by_name(
     rates: DataFrame, currencies: DataFrame, items: DataFrame, index: RateIndex = DRAFT_INDEX
 ) -> DataFrame:
-    """One observation of the dollar value for each rate row and each item matched by name."""
+    """One observation of the dollar value for each rate row and each item matched by name.
+
+    Only the active currencies that `index` does not exclude are matched.
+    """
+    matches = match_names(publishable_currencies(currencies, index), items, index.level_id)
     # Stored first: Spark estimates a join as the product of its sides, and would shuffle the rates.
-    matches = scratch.materialize(match_names(currencies, items, index), "name-matches")
+    matches = scratch.materialize(matches, "name-matches")
     values = rates.select("iso_currency", "rate_date", "exch_rate_usd")
     return balanced_join(values, matches, ["iso_currency"]).select(
         F.lit(index.index_id).cast("bigint").alias("index_id"),
@@ -58,11 +58,11 @@ def history_by_name(
 
 def stage_and_insert(
     observations: DataFrame,
-    target: Table,
+    target: Target,
     *,
     working_table: str = "observations_to_insert",
     loaded_at: datetime | None = None,
-) -> Table:
+) -> Target:
     """Fill a fresh working table with `observations`, then append it with no check of keys.
 
     The working table stays behind, so that what was inserted can be queried by its name.

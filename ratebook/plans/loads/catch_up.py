@@ -18,6 +18,7 @@ from ratebook.operators.unions import stack
 from ratebook.operators.versions import stamp
 from ratebook.plans.loads.daily import last_loaded_date
 from ratebook.sources import scratch
+from ratebook.sources.named_table import NamedTable
 from ratebook.sources.store import read_indexes
 from ratebook.sources.table import Table
 
@@ -25,14 +26,14 @@ from ratebook.sources.table import Table
 class CatchUp(NamedTuple):
     """The target after the last run, and one log row per run."""
 
-    target: Table
+    target: Table | NamedTable
     log: DataFrame
 
 
 def run_catch_up(
     feed: DataFrame,
     items: DataFrame,
-    target: Table,
+    target: Table | NamedTable,
     index: RateIndex = FX_INDEX,
     *,
     loaded_at: datetime | None = None,

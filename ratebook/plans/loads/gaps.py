@@ -14,8 +14,7 @@ from ratebook.operators.pairs import to_observations
 from ratebook.operators.versions import stamp
 from ratebook.plans.loads.daily import last_loaded_date, rates_after
 from ratebook.sources import scratch
-from ratebook.sources.store import read_indexes
-from ratebook.sources.table import Table
+from ratebook.sources.store import Target, read_indexes
 
 
 def without_stored_keys(observations: DataFrame, stored: DataFrame) -> DataFrame:
@@ -25,19 +24,20 @@ def without_stored_keys(observations: DataFrame, stored: DataFrame) -> DataFrame
 
 
 def without_stored_dates(rates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The dated `rates` whose date occurs in no row of `stored`."""
+    """The `rates` whose date occurs in no row of `stored`; null is a date like any other."""
     dates = stored.select(F.col("data_timestamp").alias("rate_date")).distinct()
-    return balanced_join(_dated(rates), scratch.materialize(dates, "dates"), ["rate_date"], "anti")
+    dates = scratch.materialize(dates, "dates")
+    return balanced_join(rates, dates, ["rate_date"], "anti", nulls_match=True)
 
 
 def load_missing_keys(
     rates: DataFrame,
     items: DataFrame,
-    target: Table,
+    target: Target,
     index: RateIndex = FX_INDEX,
     *,
     loaded_at: datetime | None = None,
-) -> Table:
+) -> Target:
     """Append every observation whose item and date are not stored yet. This finds all gaps."""
     observations = to_observations(_dated(rates), items, index)
     missing = without_stored_keys(observations, read_indexes(target, [index.index_id]))
@@ -47,24 +47,24 @@ def load_missing_keys(
 def load_missing_dates(
     rates: DataFrame,
     items: DataFrame,
-    target: Table,
+    target: Target,
     index: RateIndex = FX_INDEX,
     *,
     loaded_at: datetime | None = None,
-) -> Table:
+) -> Target:
     """Append the dates that are wholly absent from the index, such as days without a run."""
-    missing = without_stored_dates(rates, read_indexes(target, [index.index_id]))
+    missing = without_stored_dates(_dated(rates), read_indexes(target, [index.index_id]))
     return target.append(stamp(to_observations(missing, items, index), loaded_at))
 
 
 def load_earlier_history(
     rates: DataFrame,
     items: DataFrame,
-    target: Table,
+    target: Target,
     index: RateIndex = FX_INDEX,
     *,
     loaded_at: datetime | None = None,
-) -> Table:
+) -> Target:
     """Append each series' history from before its first stored date, for pairs added late.
 
     Nothing newer than the mark is loaded, so the next daily run starts where it would have.

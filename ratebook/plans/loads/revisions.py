@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from ratebook.config import FX_INDEX, RateIndex
 from ratebook.operators.versions import stamp
 from ratebook.plans.loads.audit import reconcile
-from ratebook.sources.store import read_indexes
-from ratebook.sources.table import Table
+from ratebook.sources.store import Target, read_indexes
 
 
 def load_revised_values(
     rates: DataFrame,
     items: DataFrame,
-    target: Table,
+    target: Target,
     index: RateIndex = FX_INDEX,
     *,
     loaded_at: datetime | None = None,
-) -> Table:
+) -> Target:
     """Append the vendor's value as a new version wherever the stored one differs from it.
 
     The old versions stay, so the store can still be read as it was known before. Provided that

@@ -1,5 +1,7 @@
 """Looking at the currency master and the catalog."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from ratebook.plans.worksheet.rates import excluded_rates
 from ratebook.sources.dataset import Dataset
 from ratebook.sources.literals import literal_rows
 
+_NOTHING_EXCLUDED = replace(FX_INDEX, excluded=())
+
 
 def currencies_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the master that are flagged as active."""
@@ -74,20 +78,21 @@ def rates_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolved_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor's whole history, dated or not, as observations of the items with its tickers."""
     data = Dataset(spark, data_dir)
-    return to_observations(data.rates, data.items, FX_INDEX)
+    return to_observations(data.rates, data.items, _NOTHING_EXCLUDED)
 
 
 def uncatalogued_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that the vendor has ever quoted and the catalog lacks."""
     data = Dataset(spark, data_dir)
     known = items_on_level(data.items, FX_INDEX.level_id)
-    return balanced_join(quoted_tickers(data.rates), known, ["granularity1"], "anti")
+    quoted = quoted_tickers(data.rates, _NOTHING_EXCLUDED)
+    return balanced_join(quoted, known, ["granularity1"], "anti")
 
 
 def name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which catalog items each currency is matched to by name, whatever the case."""
     data = Dataset(spark, data_dir)
-    return match_names(data.currencies, data.items)
+    return match_names(data.currencies, data.items, FX_INDEX.level_id)
 
 
 def name_matched_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,8 @@
-WITH publishable AS (
-    SELECT * FROM fx_rates_usd
-    WHERE iso_currency NOT IN ('BOV', 'CLF', 'COU', 'CUC', 'GBX', 'ILX', 'UYW', 'UYI', 'ZWL', '999')
-),
-pairs AS (
+WITH pairs AS (
     SELECT 'to_usd' AS direction, iso_currency || 'USD' AS ticker, exch_rate_usd AS rate, *
-    FROM publishable
+    FROM fx_rates_usd
     UNION ALL
-    SELECT 'per_usd', 'USD' || iso_currency, exch_rate_per_usd, * FROM publishable
+    SELECT 'per_usd', 'USD' || iso_currency, exch_rate_per_usd, * FROM fx_rates_usd
 ),
 observations AS (
     SELECT 4884::BIGINT AS index_id, item.id AS granularity_item_id,

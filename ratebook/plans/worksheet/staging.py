@@ -37,5 +37,7 @@ def pending_rates_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_messages_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop `suspect_messages` and rebuild it from the messages whose two rates disagree."""
-    suspects = inconsistent_directions(Dataset(spark, data_dir).feed)
+    WorkingTable(spark, "suspect_messages").drop()
+    problems = inconsistent_directions(Dataset(spark, data_dir).feed)
+    suspects = problems.where(F.col("problem") != "missing")
     return WorkingTable.snapshot("suspect_messages", suspects).read()

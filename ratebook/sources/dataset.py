@@ -1,5 +1,6 @@
 """A folder of input tables, read with their declared schemas."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,26 +8,42 @@ from pyspark.sql.types import StructType
 
 from ratebook import schemas
 from ratebook.sources import scratch
+from ratebook.sources.named_table import CATALOG_PREFIX
 from ratebook.sources.store import STORE_PARTITIONING
 from ratebook.sources.table import Table, read_parquet
 
-_CATALOG_PREFIX = "catalog:"
+_WITH_RENAMES = re.compile(r"(.+)#(\w+=[^,/]+(?:,\w+=[^,/]+)*)")
 
 
 def read_location(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The columns of `schema` at `location`: a `Table`, plain Parquet, or `catalog:<db.table>`."""
-    if location.startswith(_CATALOG_PREFIX):
-        return spark.table(location.removeprefix(_CATALOG_PREFIX)).select(*schema.names).to(schema)
-    if Table.exists(spark, location):
-        return Table.open(spark, location).read().select(*schema.names)
-    require_columns(spark, location, schema)
-    return read_parquet(spark, location, schema)
+    """The columns of `schema` at `location`: a `Table`, plain Parquet, or `catalog:<db.table>`.
+
+    If the source calls columns otherwise, append their names as in `rates#rate_date=date`.
+    """
+    location, renames = split_renames(location)
+    if location.startswith(CATALOG_PREFIX):
+        rows = spark.table(location.removeprefix(CATALOG_PREFIX))
+    elif Table.exists(spark, location):
+        rows = Table.open(spark, location).read()
+    else:
+        as_stored = schemas.columns(**{renames.get(c.name, c.name): c.dataType for c in schema})
+        require_columns(spark, location, as_stored)
+        rows = spark.read.schema(as_stored).parquet(location)
+    chosen = rows.select(*(f"`{renames.get(name, name)}`" for name in schema.names))
+    return chosen.toDF(*schema.names).to(schema)
+
+
+def split_renames(location: str) -> tuple[str, dict[str, str]]:
+    """A location without its `#ours=theirs,...`, and the source's name for each of our columns."""
+    if match := _WITH_RENAMES.fullmatch(location):
+        return match[1], dict(pair.split("=", 1) for pair in match[2].split(","))
+    return location, {}
 
 
 def require_columns(spark: SparkSession, location: str, schema: StructType) -> None:
     """Refuse Parquet data that lacks a column of `schema`; Spark would read it as all null."""
     present = {name.lower() for name in spark.read.parquet(location).columns}
-    if lacking := [name for name in schema.names if name not in present]:
+    if lacking := [name for name in schema.names if name.lower() not in present]:
         raise ValueError(f"{location} lacks the columns {lacking}")
 
 

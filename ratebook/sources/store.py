@@ -4,23 +4,38 @@ Nearly every load and every rewrite concerns a few indexes, and leaves the other
 """
 
 from collections.abc import Collection
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.schemas import OBSERVATIONS
+from ratebook.sources.named_table import CATALOG_PREFIX, NamedTable
 from ratebook.sources.table import Table
 
 STORE_PARTITIONING = "index_id"
 
+# What a load that only appends can write to. It returns the same kind.
+Target = TypeVar("Target", Table, NamedTable)
+
 
 def create_store(spark: SparkSession, root: str) -> Table:
     """A new, empty store."""
     return Table.create(spark, root, OBSERVATIONS, partition_by=STORE_PARTITIONING)
 
 
-def read_indexes(store: Table, index_ids: Collection[int]) -> DataFrame:
-    """The rows of some indexes. It is an error if `store` is partitioned in another way."""
+def open_target(spark: SparkSession, location: str) -> Table | NamedTable:
+    """The store to append to: the `Table` at `location`, or `catalog:<db.table>`."""
+    if location.startswith(CATALOG_PREFIX):
+        return NamedTable(spark, location.removeprefix(CATALOG_PREFIX))
+    return Table.open(spark, location)
+
+
+def read_indexes(store: Table | NamedTable, index_ids: Collection[int]) -> DataFrame:
+    """The rows of some indexes. It is an error if a `Table` is partitioned in another way."""
+    if isinstance(store, NamedTable):
+        rows = store.read().select(*OBSERVATIONS.names).to(OBSERVATIONS)
+        return rows.where(F.col("index_id").isin(*index_ids))
     if store.manifest.partition_by != STORE_PARTITIONING:
         raise ValueError(f"the table at {store.root} is not partitioned by {STORE_PARTITIONING}")
     return store.read(index_ids)

@@ -8,8 +8,9 @@ from ratebook import Table, schemas
 from ratebook.cli import main
 from ratebook.plans.exports.publications import CURRENCY_MAP, HISTORY
 from ratebook.sources.csv_export import read_export
-from tests.helpers import bag, write_rows
-from tests.worked_example import MORNING, NEW, OBSERVATIONS, STORED
+from ratebook.sources.named_table import NamedTable
+from tests.helpers import bag, frame, write_rows
+from tests.worked_example import DAILY_LOAD, MORNING, NEW, OBSERVATIONS, STORED
 
 
 @pytest.fixture
@@ -74,6 +75,47 @@ def test_the_daily_update_takes_its_settings_from_flags(run, inputs, store):
     assert bag(store.latest().read([5])) == bag([(5, 30, NEW, 1.28, datetime(2021, 2, 3, 4, 5))])
 
 
+def test_loads_append_to_a_table_of_the_catalog(spark, run, inputs, tmp_path):
+    spark.sql(
+        "CREATE TABLE shared_store (note string, data_value double, createdate timestamp_ntz, "
+        "data_timestamp date, granularity_item_id int, index_id int) "
+        f"USING parquet PARTITIONED BY (index_id) LOCATION '{tmp_path}'"
+    )
+    NamedTable(spark, "shared_store").append(frame(spark, OBSERVATIONS, schemas.OBSERVATIONS))
+    tables = {"rates": inputs("fx_rates_usd"), "items": inputs("indx_granularity_item")}
+
+    for _ in range(2):
+        run("daily-update", target="catalog:default.shared_store", loaded_at=MORNING, **tables)
+    stored = bag(spark.table("shared_store").select(*schemas.OBSERVATIONS.names))
+    run("fill-gaps", missing="keys", target="catalog:shared_store", **tables)
+
+    assert stored == bag(OBSERVATIONS + [(*row, MORNING) for row in DAILY_LOAD])
+    assert spark.table("shared_store").count() == stored.total() + 4
+
+
+def test_a_source_may_call_its_columns_otherwise(run, inputs, example, store, tmp_path):
+    vendor = str(tmp_path / "vendor")
+    theirs = {"rate_date": "Date", "iso_currency": "iso code"}
+    example.rates.withColumnsRenamed(theirs).write.parquet(vendor)
+
+    rates = f"{vendor}#rate_date=Date,iso_currency=iso code"
+    run("daily-update", rates=rates, items=inputs("indx_granularity_item"), target=store.root)
+
+    assert bag(store.latest().written_since(store).drop("createdate")) == bag(DAILY_LOAD)
+
+
+def test_a_query_takes_its_parameters_from_flags(spark, example, tmp_path):
+    output = str(tmp_path / "history")
+    command = ["query", "--name=worksheet.rate_history", f"--data={example.folder}"]
+    wanted = ["--parameter", "code=EUR", "--parameter", "after=2020-01-02", "--output", output]
+
+    main([*command, *wanted], spark)
+
+    assert bag(spark.read.parquet(output)) == bag([("EUR", NEW, 1.28, 0.78)])
+    with pytest.raises(ValueError, match="takes .*after.*code.*rows"):
+        main([*command, "--parameter", "currency=EUR"], spark)
+
+
 def test_maintenance_commands(run, inputs, store, tmp_path, capsys):
     listed = inputs("index_id_list")
     staged = write_rows(tmp_path / "staged.parquet", [(NEW, "2", "1", "4884")], schemas.STAGED)

@@ -12,7 +12,7 @@ from ratebook.plans.loads.catch_up import run_catch_up
 from ratebook.plans.loads.daily import run_daily_update
 from ratebook.sources import scratch
 from ratebook.sources.store import create_store
-from tests.helpers import bag, day, dying_before_commit, frame
+from tests.helpers import bag, day, dying_before_commit, frame, scans_of
 from tests.worked_example import DAILY_LOAD, NEW, OBSERVATIONS, OLDEST, STORED, TICKERS
 
 LOAD_TIME = datetime(2020, 1, 4, 5, 6, 7, 8)
@@ -152,3 +152,20 @@ def test_catching_up_equals_running_day_by_day(spark, example, deliveries):
     log, loaded = run_day_by_day(messages)
     assert bag(result.log) == bag(log)
     assert appended(store) == bag(loaded)
+
+
+def test_a_later_daily_run_pushes_the_last_written_date_into_its_scan(spark, example, store):
+    loaded = run_daily_update(example.rates, example.items, store)
+
+    with scans_of(spark, "indx_index_data.parquet") as plans:
+        assert run_daily_update(example.rates, example.items, loaded) == loaded
+
+    (plan,) = plans
+    assert "GreaterThanOrEqual(data_timestamp,2020-01-03)" in plan
+
+
+def test_old_dates_in_the_last_write_do_not_move_the_mark_back(example, store):
+    loaded = run_daily_update(example.rates, example.items, store)
+    filled = gaps.load_missing_keys(example.rates, example.items, loaded)
+
+    assert run_daily_update(example.rates, example.items, filled) == filled != loaded
