@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.operators.skew import parts_per_key
+from ratebook.operators.skew import parts_for_any_key, parts_per_key
 
 _JOIN_TYPES = ("inner", "left", "semi", "anti")
 
@@ -30,6 +30,7 @@ def balanced_join(
     both are shuffled, with the rows of hot keys salted over many tasks. Adaptive execution cannot
     be relied on for that: it leaves a join alone if one side has just been aggregated by its key.
     Finding the hot keys reads the inputs once more, so materialize one that is costly to compute.
+    A stream's hot keys cannot be known in advance, so all of its keys are salted.
 
     Args:
         how: "inner", "left", "semi" or "anti".
@@ -47,7 +48,7 @@ def balanced_join(
     if only_tests_presence:
         right = right.distinct()
 
-    left_parts = None if left.isStreaming else parts_per_key(left, keys)
+    left_parts = parts_for_any_key(left) if left.isStreaming else parts_per_key(left, keys)
     right_parts = parts_per_key(right, keys) if how == "inner" else None
     salts = []
     if left_parts is not None:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ratebook.config import RateIndex
 from ratebook.functions.predicates import is_publishable
 from ratebook.functions.tickers import PER_USD, TO_USD, pair_code, pair_ticker
-from ratebook.operators.joins import balanced_join
+from ratebook.operators.joins import balanced_join, fits_broadcast
 from ratebook.schemas import RATES
+from ratebook.sources import scratch
 
 
 def both_directions(rows: DataFrame) -> DataFrame:
@@ -45,8 +46,12 @@ def to_observations(
         "direction",
         F.col("id").alias("granularity_item_id"),
     )
+    series = series.dropna()
+    if not fits_broadcast(series):
+        # Spark's estimate ignores filters, so it is that of all levels. Stored, one level may fit.
+        series = scratch.materialize(series, "series")
     publishable = rates.where(is_publishable(index.excluded)).select(*RATES.names, *keep)
-    return balanced_join(publishable, series.dropna(), ["iso_currency"]).select(
+    return balanced_join(publishable, series, ["iso_currency"]).select(
         F.lit(index.index_id).cast("bigint").alias("index_id"),
         "granularity_item_id",
         F.col("rate_date").alias("data_timestamp"),

@@ -1,27 +1,21 @@
 """Removing copies from a stream, however late and however many they are."""
 
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def without_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, where rows that are equal in `keys` are equal in all columns.
+def without_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. The sink must take updates.
 
-    The state holds every key, since a copy may come at any time. Spark shuffles a stream to that
-    state without reducing it, which would send a flood of copies to one task. So each Arrow batch
-    first drops its own.
+    The state holds every row, since a copy may come at any time. `dropDuplicates` would shuffle a
+    stream to that state without reducing it, and so send a flood of copies to one task. An
+    aggregation reduces them in each task first. In a stream the current time is that of the batch,
+    so a row is new if it has only ever been seen at one time.
     """
-
-    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct_within, stream.schema).dropDuplicates(list(keys))
-
-
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each message of the feed once."""
-    return without_copies(feed, ["message_id"])
+    return (
+        stream.withColumn("_seen", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

@@ -19,7 +19,7 @@ from ratebook.operators.unions import stack
 from ratebook.schemas import RATE_KEY
 from ratebook.sources import scratch
 from ratebook.sources.table import Batch, Table
-from ratebook.streaming.copies import first_deliveries
+from ratebook.streaming.copies import without_copies
 from ratebook.streaming.runner import for_each_batch
 
 ALERTS = schemas.columns(
@@ -35,6 +35,9 @@ SENT_RATES = StructType(
     [schemas.FEED[name] for name in ("message_id", "sent_at", *RATE_KEY, "exch_rate_usd")]
 )
 
+# Each batch adds a folder to the months that it touches. A month with this many is compacted.
+FOLDERS_PER_MONTH = 16
+
 
 def alert_on_corrections(
     feed: DataFrame, root: str, checkpoint: str, within: timedelta = timedelta(days=7)
@@ -59,9 +62,11 @@ def alert_on_corrections(
             known = history.read(history.partitions_of(arrived))
             alerts.append(corrections(arrived, known, within), batch=batch)
         if not history.has_committed(batch):
-            history.append(arrived, rebalance=True, batch=batch)
+            scattered = history.fragmented(FOLDERS_PER_MONTH)
+            rows = stack(history.read(scattered), arrived)
+            history.replace_partitions(scattered, rows, batch=batch)
 
-    messages = first_deliveries(feed.select(*SENT_RATES.names).dropna())
+    messages = without_copies(feed.select(*SENT_RATES.names).dropna())
     return for_each_batch(messages, handle, checkpoint)
 
 
@@ -71,6 +76,7 @@ def corrections(arrived: DataFrame, known: DataFrame, within: timedelta) -> Data
     They do if they give different dollar rates for one currency and date, and the later was sent
     strictly after the earlier and at most `within` after it.
     """
+    known = balanced_join(known, arrived, RATE_KEY, "semi")
     messages = _disputed(
         stack(arrived.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False)))
     )

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from ratebook.config import FX_INDEX, RateIndex
 from ratebook.operators.pairs import to_observations
 from ratebook.operators.unions import stack
-from ratebook.operators.versions import latest_versions, stamp
-from ratebook.plans.loads.daily import rates_after
-from ratebook.schemas import OBSERVATIONS
+from ratebook.operators.versions import latest_versions, stamp, version_order
+from ratebook.plans.loads.daily import last_loaded_date, rates_after
+from ratebook.schemas import OBSERVATION_KEY, OBSERVATIONS
+from ratebook.sources import scratch
 from ratebook.sources.store import rows_of_index
 from ratebook.sources.table import Batch, Table
 from ratebook.streaming.runner import into_folder, into_table
@@ -29,24 +30,22 @@ def load_rates(
     return into_folder(stamp(observations), output, checkpoint)
 
 
-def open_live_index(
-    observations: DataFrame,
-    root: str,
-    index: RateIndex = FX_INDEX,
-    *,
-    partition_by: str = "coalesce(year(data_timestamp), 0)",
-) -> Table:
+def open_live_index(observations: DataFrame, root: str, index: RateIndex = FX_INDEX) -> Table:
     """The table that `upsert_feed` keeps current; at first, the index's newest stored versions.
 
-    A batch rewrites the partitions that it touches. For a large index, choose shorter periods of
-    `data_timestamp` than years.
+    Messages are nearly all about recent dates. So it is partitioned by month from the year before
+    its last stored date on, and by year before that.
     """
-    spark = observations.sparkSession
-    table = Table.open_or_create(spark, root, OBSERVATIONS, partition_by=partition_by)
+    spark, stored = observations.sparkSession, rows_of_index(observations, index.index_id)
+    if not Table.exists(spark, root):
+        recent = last_loaded_date(stored, index).year - 1
+        month = f"if(year(data_timestamp) >= {recent}, month(data_timestamp), 0)"
+        period = f"coalesce(year(data_timestamp) * 100 + {month}, 0)"
+        Table.create(spark, root, OBSERVATIONS, partition_by=period)
+    table = Table.open(spark, root)
     if table.has_committed(_FIRST_CONTENT):
         return table
-    stored = rows_of_index(observations, index.index_id)
-    return _merge_versions(table, stored, _FIRST_CONTENT)
+    return table.append(latest_versions(stored), rebalance=True, batch=_FIRST_CONTENT)
 
 
 def upsert_feed(
@@ -67,6 +66,16 @@ def upsert_feed(
 
 
 def _merge_versions(table: Table, observations: DataFrame, batch: Batch) -> Table:
-    touched = table.partitions_of(observations)
-    merged = latest_versions(stack(table.read(touched), observations))
-    return table.replace_partitions(touched, merged, batch=batch)
+    """Rewrite only the periods in which an observation is new or newer than the stored one."""
+    offered = scratch.materialize(latest_versions(observations), "offered")
+    stored = table.read(table.partitions_of(offered))
+    rivals = stored.select(*OBSERVATION_KEY, version_order().alias("rival"))
+    # Each key occurs at most once on either side, so none is hot.
+    compared = offered.join(rivals, list(OBSERVATION_KEY), "left")
+    wins = F.col("rival").isNull() | (version_order() > F.col("rival"))
+    winners = scratch.materialize(compared.where(wins).drop("rival"), "winners")
+    changed = table.partitions_of(winners)
+    if not changed:
+        return table
+    unbeaten = table.read(changed).join(winners, list(OBSERVATION_KEY), "anti")
+    return table.replace_partitions(changed, stack(unbeaten, winners), batch=batch)

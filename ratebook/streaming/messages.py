@@ -8,15 +8,20 @@ from pyspark.sql.types import StructType
 from ratebook import schemas
 from ratebook.operators.unions import stack
 from ratebook.sources.table import Batch, Table
-from ratebook.streaming.copies import first_deliveries
-from ratebook.streaming.runner import into_folder, into_table
+from ratebook.streaming.copies import without_copies
+from ratebook.streaming.runner import into_table
 
 BOARD = StructType([*schemas.RATES, schemas.FEED["sent_at"], schemas.FEED["message_id"]])
 
 
-def land_messages(feed: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Append each message once to the Parquet folder `output`."""
-    return into_folder(first_deliveries(feed), output, checkpoint)
+def land_messages(feed: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
+    """Append each message once to the table at `root`. Copies are equal in all columns."""
+
+    def append(landed: Table, messages: DataFrame, batch: Batch) -> Table:
+        return landed.append(messages, batch=batch)
+
+    landed = Table.open_or_create(feed.sparkSession, root, schemas.FEED)
+    return into_table(without_copies(feed), landed, append, checkpoint)
 
 
 def keep_board(feed: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ratebook import schemas
 from ratebook.functions.dates import hour_start
-from ratebook.operators.joins import balanced_join
 from ratebook.operators.unions import stack
 from ratebook.sources.table import Batch, Table
-from ratebook.streaming.copies import first_deliveries, without_copies
+from ratebook.streaming.copies import without_copies
 from ratebook.streaming.runner import into_table
 
 HOURLY_FIGURES = schemas.columns(
@@ -21,43 +20,42 @@ HOURLY_FIGURES = schemas.columns(
 )
 
 
-def hourly_figures(feed: DataFrame) -> DataFrame:
-    """Per clock hour of `sent_at`: messages, distinct currencies, and late or incomplete messages.
+def monitor_feed(feed: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
+    """Keep figures per clock hour of `sent_at` in the table at `root`, counting each message once.
 
-    A message is late if its rate is for an earlier day than it was sent on. A stream cannot count
-    distinct values, so each currency's first appearance in an hour becomes a row to count. That is
-    exact, and no state entry grows with a busy hour.
+    They are the messages, their distinct currencies, and those that are late or incomplete. A
+    message is late if its rate is for an earlier day than it was sent on.
     """
-    flagged = feed.select(
-        "message_id",
-        "iso_currency",
-        hour_start("sent_at").alias("hour_start"),
-        (F.col("rate_date") < F.col("sent_at").cast("date")).alias("is_late"),
-        F.greatest(*map(F.isnull, schemas.RATES.names)).alias("is_incomplete"),
-    )
-    mentions = flagged.select("hour_start", "iso_currency").dropna()
-    appearances = without_copies(mentions, mentions.columns)
-    return (
-        stack(first_deliveries(flagged.drop("iso_currency")), appearances)
-        .groupBy("hour_start")
-        .agg(
+
+    def merge(table: Table, news: DataFrame, batch: Batch) -> Table:
+        increments = news.groupBy("hour_start").agg(
             F.count("message_id").alias("messages"),
             F.count("iso_currency").alias("currencies"),
             F.count_if("is_late").alias("late_messages"),
             F.count_if("is_incomplete").alias("incomplete_messages"),
         )
-    )
+        years = table.partitions_of(news)
+        hours = stack(table.read(years), increments).groupBy("hour_start")
+        totals = hours.agg(*(F.sum(name).alias(name) for name in HOURLY_FIGURES.names[1:]))
+        return table.replace_partitions(years, totals, batch=batch)
 
+    table = Table.open_or_create(
+        feed.sparkSession, root, HOURLY_FIGURES, partition_by="year(hour_start)"
+    )
+    return into_table(_things_to_count(feed), table, merge, checkpoint)
 
-def monitor_feed(feed: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
-    """Keep the `hourly_figures` of the feed in the table at `root`."""
 
-    def merge(table: Table, changed: DataFrame, batch: Batch) -> Table:
-        years = table.partitions_of(changed)
-        unchanged = balanced_join(table.read(years), changed, ["hour_start"], "anti")
-        return table.replace_partitions(years, stack(unchanged, changed), batch=batch)
+def _things_to_count(feed: DataFrame) -> DataFrame:
+    """One row per new message, and one for each currency's first appearance in an hour.
 
-    table = Table.open_or_create(
-        feed.sparkSession, root, HOURLY_FIGURES, partition_by="year(hour_start)"
+    That turns the distinct count into a sum, and no state entry grows with a busy hour.
+    """
+    flagged = feed.select(
+        "message_id",
+        "iso_currency",
+        hour_start("sent_at").alias("hour_start"),
+        (F.col("rate_date") < F.col("sent_at").cast("date")).alias("is_late"),
+        F.greatest(*map(F.isnull, schemas.RATES.names)).alias("is_incomplete"),
     )
-    return into_table(hourly_figures(feed), table, merge, checkpoint).outputMode("update")
+    mentions = flagged.select("hour_start", "iso_currency").dropna()
+    return without_copies(stack(flagged.drop("iso_currency"), mentions))

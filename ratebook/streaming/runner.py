@@ -39,7 +39,7 @@ def into_folder(stream: DataFrame, output: str, checkpoint: str) -> DataStreamWr
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, Batch], object], checkpoint: str
 ) -> DataStreamWriter:
-    """Call `handle` with the rows of each batch. After a failure, a batch may come again.
+    """Call `handle` with each batch's new or changed rows. After a failure, it may come again.
 
     The rows are stored first, so stateful operators run once however often `handle` reads them.
     """
@@ -52,7 +52,8 @@ def for_each_batch(
             rows.write.mode("append").parquet(folder)
             handle(spark.read.schema(rows.schema).parquet(folder), Batch(stream_id, number))
 
-    return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run)
+    return writer.option("checkpointLocation", checkpoint)
 
 
 def into_table(

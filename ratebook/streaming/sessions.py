@@ -15,7 +15,7 @@ from ratebook import schemas
 from ratebook.functions.dates import time_slot, timestamp_literal
 from ratebook.operators.unions import stack
 from ratebook.sources.table import Batch, Table
-from ratebook.streaming.copies import first_deliveries
+from ratebook.streaming.copies import without_copies
 from ratebook.streaming.runner import into_table
 
 SESSIONS = schemas.columns(
@@ -46,7 +46,7 @@ def track_sessions(
         sessions = merge_spans(stack(table.read(touched), spans), gap)
         return table.replace_partitions(touched, sessions, batch=batch)
 
-    messages = first_deliveries(feed.select("message_id", "origin", "sent_at", "rate_date"))
+    messages = without_copies(feed.select("message_id", "origin", "sent_at", "rate_date"))
     spans = messages.select(
         "origin", "sent_at", "sent_at", F.lit(1).cast("bigint"), "rate_date"
     ).toDF(*SESSIONS.names)
