@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from xxhash import xxh32_intdigest
@@ -46,6 +47,14 @@ def normal_words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+class _Reach(NamedTuple):
+    """How many words before and after a window of one of its pieces a copy of an item can lie."""
+
+    item_key: int
+    before: int
+    after: int
+
+
 class ItemIndex:
     """Hash tables for the texts in `items`, by window length. Items without words are left out.
 
@@ -61,7 +70,7 @@ class ItemIndex:
                 length = max(length for length in _LENGTHS if length <= size // count)
                 slack = tolerance.edits(size) + length
                 for start in range(0, size // count * count, size // count):
-                    reach = (key, start + slack, size - start + slack)
+                    reach = _Reach(key, start + slack, size - start + slack)
                     pieces[length].append((symbols[start : start + length], reach))
         self._tables = [_Table(own, tolerance) for own in pieces.values()]
 
@@ -81,7 +90,7 @@ class ItemIndex:
 class _Table:
     """The keys of all pieces of one length."""
 
-    def __init__(self, pieces: list[tuple[np.ndarray, tuple]], tolerance: Tolerance) -> None:
+    def __init__(self, pieces: list[tuple[np.ndarray, _Reach]], tolerance: Tolerance) -> None:
         sequences = np.array([symbols for symbols, _ in pieces])
         length = sequences.shape[1]
         too_long = _LENGTHS[_LENGTHS.index(length) + 1]
@@ -96,8 +105,8 @@ class _Table:
         self._has_pair = np.zeros(1 << (32 - self._pair_shift), bool)
         self._has_pair[_word_pairs(sequences) >> self._pair_shift] = True
 
-    def collisions(self, tape: np.ndarray, pairs: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """The text and start of each window that shares a key with a piece, and the piece's reach."""
+    def collisions(self, tape: np.ndarray, pairs: np.ndarray, bounds: np.ndarray) -> Iterator:
+        """For each window and piece that share a key: the text's number, the start, the reach."""
         for starts in self._hasher.portions(self._possible_starts(pairs, bounds[-1])):
             numbers = np.searchsorted(bounds, starts, "right") - 1
             places = starts[:, None] + np.arange(self._hasher.length)

@@ -71,7 +71,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
-            return (own.hash == F.get(ordered, i - 1).hash) | (own.hash == F.get(ordered, i + 1).hash)
+            before, after = F.get(ordered, i - 1), F.get(ordered, i + 1)
+            return (own.hash == before.hash) | (own.hash == after.hash)
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -52,7 +52,7 @@ class Recipe:
     def __post_init__(self) -> None:
         weights = [weight for level in self.levels for weight in level.values()]
         if min(self.default_weight, self.total_tokens or 0, self.max_epochs - 1, *weights) < 0:
-            raise ValueError("weights and the budget cannot be negative, and one epoch is the least")
+            raise ValueError("a recipe needs an epoch, and no negative weight or budget")
 
     @property
     def levels(self) -> tuple[Weights, ...]:
@@ -72,17 +72,19 @@ def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> Data
         n_tokens: The size of a row; by default its words. Null and negative sizes count as 0.
     """
     size = F.size(words_of(whole_text())) if n_tokens is None else n_tokens
-    domain = F.coalesce(_look_up(recipe.source_domains, F.col("source")), F.lit(recipe.default_domain))
+    domain = _look_up(recipe.source_domains, F.col("source"))
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.array(domain, "lang", "source").alias("leaf"),
+        F.array(F.coalesce(domain, F.lit(recipe.default_domain)), "lang", "source").alias("leaf"),
         F.xxhash64("doc_id", "text").alias("identity"),
         F.greatest(size.cast("long"), F.lit(0)).alias("tokens"),
     )
 
     def plan() -> DataFrame:
         sizes = materialize(rows.drop("row"), "sizes")
-        leaves = sizes.groupBy("leaf").agg(F.sum("tokens").alias("supply"), F.count("*").alias("docs"))
+        leaves = sizes.groupBy("leaf").agg(
+            F.sum("tokens").alias("supply"), F.count("*").alias("docs")
+        )
         budgets = materialize(allocate(materialize(leaves, "leaves"), recipe), "budgets")
         return _with_prefix_ends(budgets.where(F.col("budget") > 0), sizes, recipe)
 
@@ -101,7 +103,8 @@ def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> Data
         "tokens_used": used,
     }
     carried = {name: F.col("row")[name] for name in docs.columns if name.lower() not in added}
-    return uses.where(used > 0).select(*(own.alias(name) for name, own in (carried | added).items()))
+    columns = (column.alias(name) for name, column in (carried | added).items())
+    return uses.where(used > 0).select(*columns)
 
 
 def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
@@ -144,11 +147,12 @@ def _divide_funds(nodes: DataFrame) -> DataFrame:
     open_weight = F.greatest(F.sum("weight").over(everyone) - before("weight"), "weight")
     level = (F.col("funds") - before("capacity")) / open_weight
     ideal = F.least("capacity", F.col("weight") * F.max("level").over(everyone))
+    rounded = F.col("reached") - F.lag("reached", 1, 0).over(siblings)
     return (
         nodes.withColumn("level", level)
         .withColumn("ideal", ideal)
         .withColumn("reached", F.round(F.sum("ideal").over(up_to_here)).cast("long"))
-        .select("node", F.least("capacity", F.col("reached") - F.lag("reached", 1, 0).over(siblings)))
+        .select("node", F.least("capacity", rounded))
     )
 
 
@@ -166,8 +170,8 @@ def _with_prefix_ends(budgets: DataFrame, sizes: DataFrame, recipe: Recipe) -> D
         .withColumn("draw", _draw(recipe, "last_epoch"))
         .withColumn("range", F.floor(F.col("draw") / 2.0**64 * F.sqrt("docs")))
     )
-    ranges = materialize(_where_it_runs_out(drawn, "range").select("leaf", "range", "wanted"), "ends")
-    inside = balanced_join(drawn.drop("wanted"), ranges, ["leaf", "range"])
+    ranges = _where_it_runs_out(drawn, "range").select("leaf", "range", "wanted")
+    inside = balanced_join(drawn.drop("wanted"), materialize(ranges, "ranges"), ["leaf", "range"])
     return _where_it_runs_out(inside, "draw").selectExpr(
         "leaf", "last_epoch", "draw AS last_draw", "wanted div sharers AS last_tokens"
     )

@@ -89,8 +89,8 @@ def score_quality(
     # Large margins are damped, or their scores would all round to 1 and lose their order.
     log_odds = F.asinh(margin) + math.log(training.keep_score / (1 - training.keep_score))
     score = 1 / (1 + F.exp(-log_odds))
-    predicted = (score >= training.keep_score).cast("int")
-    return strengths.select("doc_id", score.alias("score"), predicted.alias("predicted"), "strength")
+    predicted = (score >= training.keep_score).cast("int").alias("predicted")
+    return strengths.select("doc_id", score.alias("score"), predicted, "strength")
 
 
 def describe(docs: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The documents of a training mix as large as the corpus, once for each epoch that uses them."""
+    """A training mix as large as the corpus: each document once for every epoch that uses it."""
     return mixing.mix(read_table(spark, sf_dir, "documents"), RECIPE)
 
 
@@ -117,9 +117,10 @@ def _stored_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     every = F.col("spans")
+    counts = {kind: F.size(spans.of_kinds(every, kind)) for kind in base_kinds}
     return found.select(
         "doc_id",
-        *(F.size(spans.of_kinds(every, kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),
         F.sha2(spans.as_text(spans.of_kinds(every, *base_kinds)), 256).alias("base_sha256"),
         spans.as_text(every).alias("spans"),
     )

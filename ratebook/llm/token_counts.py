@@ -40,7 +40,7 @@ _LONGEST_CACHED_WORD = 64
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A unigram tokenizer: the `scores` of its ordinary pieces, and what it does to a text first."""
+    """A unigram tokenizer: the `scores` of its ordinary pieces, and how it prepares a text."""
 
     scores: Mapping[str, float]
     byte_fallback: bool = False
@@ -91,7 +91,9 @@ def _counter(vocabulary: Vocabulary) -> SliceWork:
         words = _WORD.findall(normal) if splits_at_words else [normal]
         if max(map(len, words), default=0) <= _LONGEST_CACHED_WORD:
             return sum(map(remembered, words))
-        return sum((count if len(word) > _LONGEST_CACHED_WORD else remembered)(word) for word in words)
+        return sum(
+            remembered(word) if len(word) <= _LONGEST_CACHED_WORD else count(word) for word in words
+        )
 
     return lambda texts: list(map(count_text, texts))
 

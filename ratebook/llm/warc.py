@@ -110,10 +110,12 @@ def page_index(records: DataFrame) -> DataFrame:
     is_revisit = kind == "revisit"
     stated_bytes = F.col("http_headers")["content-length"].try_cast("long")
     stated_digest = F.substring_index(header("warc-payload-digest"), ":", -1)
+    size = F.when(is_revisit, stated_bytes).otherwise(F.col("payload_bytes"))
+    digest = F.when(is_revisit, stated_digest).otherwise(F.col("payload_sha256"))
     return records.where(kind.isin("response", "revisit")).select(
         header("page-id").cast("long").alias("page_id"),
-        F.when(is_revisit, stated_bytes).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
-        F.when(is_revisit, stated_digest).otherwise(F.col("payload_sha256")).alias("payload_digest"),
+        size.alias("payload_bytes"),
+        digest.alias("payload_digest"),
         kind.alias("record_type"),
         header("refers-to-page-id").cast("long").alias("refers_to"),
         header("warc-target-uri").alias("url"),

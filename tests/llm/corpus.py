@@ -18,7 +18,7 @@ CLASHING = [
     *("perspective", "payload", "original", "refers_to", "count", "dotted.name"),
 ]
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "\x00", "é 😀 İ", "﻿mark"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "\x00", "é\xa0😀\u2028İ", "\ufeffmark"]
 
 
 def prose(seed: int, n_words: int) -> list[str]:
@@ -40,7 +40,8 @@ def replaced(words: list[str], places: Iterable[int], tag: object = "") -> str:
 def jumbles(fragments: list[str], count: int, most: int = 14) -> list[str]:
     """Random concatenations of `fragments`, which meet at every kind of boundary."""
     generator = random.Random(0)
-    return ["".join(generator.choices(fragments, k=generator.randint(1, most))) for _ in range(count)]
+    sizes = (generator.randint(1, most) for _ in range(count))
+    return ["".join(generator.choices(fragments, k=size)) for size in sizes]
 
 
 def documents(spark: SparkSession, rows: Iterable) -> DataFrame:
@@ -48,7 +49,8 @@ def documents(spark: SparkSession, rows: Iterable) -> DataFrame:
     full = []
     for number, row in enumerate(rows):
         doc_id, text, *origin = row if isinstance(row, tuple) else (number, row)
-        full.append((doc_id, text, *(origin or ("en", "site")), None if text is None else len(text)))
+        n_chars = None if text is None else len(text)
+        full.append((doc_id, text, *(origin or ("en", "site")), n_chars))
     return frame(spark, full, DOCUMENTS).coalesce(2)
 
 

@@ -31,7 +31,8 @@ def render_by_loops(turns, perspective):
 
 
 def test_each_of_three_speakers_becomes_the_assistant(spark):
-    said = [("system", "Be brief."), ("Ash", "Tea? 😀"), ("Bo", "Yes."), ("Cy", "No."), ("Ash", "Ok")]
+    said = [("system", "Be brief."), ("Ash", "Tea? 😀"), ("Bo", "Yes.")]
+    said += [("Cy", "No."), ("Ash", "Ok")]
     rows = [(1, number, *turn) for number, turn in enumerate(said)]
 
     examples = {row.perspective: row for row in rotate(spark, rows[::-1])}
@@ -71,7 +72,8 @@ def test_a_hot_conversation_is_cut_into_parts_and_loses_no_turn(spark, as_if_hug
 
     examples = rotate(spark, [(1, n, *turn) for n, turn in enumerate(said)], turns_per_part=300)
 
-    assert bag((row.part, row.n_turns) for row in examples) == bag([(0, 300), (1, 300), (2, 100)] * 3)
+    parts = bag((row.part, row.n_turns) for row in examples)
+    assert parts == bag([(0, 300), (1, 300), (2, 100)] * 3)
     for row in examples:
         part = said[300 * row.part :][:300]
         assert (row.text, row.loss_mask) == render_by_loops(part, row.perspective)

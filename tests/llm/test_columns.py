@@ -21,7 +21,7 @@ def test_running_totals_carry_over_between_blocks(spark):
 def test_redaction_merges_spans_and_counts_code_points(spark):
     cases = {
         ("😀bcdefgh", ((1, 5), (2, 3), (5, 6))): "😀#gh",
-        ("ab﻿de", ((4, 5), (0, 2))): "#﻿d#",
+        ("ab\ufeffde", ((4, 5), (0, 2))): "#\ufeffd#",
         ("whole", ((0, 5),)): "#",
     }
     rows = [(text, 99, [("kind", *span) for span in found]) for text, found in cases]

@@ -11,7 +11,7 @@ from ratebook.llm.cgk import Hasher
 from ratebook.llm.edit_distance import closest_passage
 from ratebook.llm.item_index import Tolerance, normal_words
 from tests.helpers import bag, frame
-from tests.llm.corpus import ODD_TEXTS, documents, prose, replaced, sentence, with_clashes
+from tests.llm.corpus import documents, prose, replaced, sentence, with_clashes
 
 
 def distance_by_table(item, words, anywhere=True):

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from ratebook.llm import quality_rules, queries
+from ratebook.llm.__main__ import main
 from ratebook.sources.scratch import materialize
 from tests.helpers import plan_of, write_rows
 from tests.llm.corpus import DOCUMENTS, documents, prose, replaced, sentence, with_clashes
@@ -77,6 +78,15 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []
 
 
+def test_an_operator_runs_from_the_command_line(spark, tmp_path):
+    # The address is made up for the test.
+    folder = write_tables(tmp_path, documents=[(7, "to jo@example.org", "en", "site", 17)])
+
+    main(["personal-data", "--data", folder, "--output", f"{folder}/found"], spark)
+
+    assert spark.read.parquet(f"{folder}/found").first().spans == "email:3:17"
+
+
 def test_the_jvm_operators_use_no_python_and_few_shuffles(spark, small_data):
     docs = queries.read_table(spark, small_data, "documents")
     plans = {

@@ -58,7 +58,7 @@ def test_each_rule_fails_what_it_names(spark):
         f"{passage} {sentence(3, 68)} {passage} end.": "repeated_passages",
         "## ".join(words) + ".": "symbols",
         sentence(0, 30).upper(): "shouting",
-        sentence(0, 30).replace("a", "�"): "broken_characters",
+        sentence(0, 30).replace("a", "\ufffd"): "broken_characters",
         " ".join(word[:2] for word in words) + ".": "short_words",
         " ".join(word * 2 for word in words) + ".": "long_words",
         " ".join(map(str, range(1000, 1030))) + ".": "mostly_digits",

@@ -16,7 +16,7 @@ from tests.helpers import bag, frame
 from tests.llm.corpus import ODD_TEXTS, documents, jumbles, with_clashes
 
 KINDS = ["assign", "access", "hex"]
-NAME_PARTS = "get set user account manager factory index buffer request handler config value".split()
+WORDS = "get set user account manager factory index buffer request handler config value".split()
 
 
 def match_patterns(text):
@@ -46,7 +46,7 @@ def share_found(spark, texts):
 
 
 def test_pattern_spans_agree_with_regular_expressions(spark):
-    fragments = ["token", "API_KEY", "Secret", "toKen", "=", ": ", '"', " ", "😀", "\n", "AKIA"]
+    fragments = ["token", "API_KEY", "Secret", "to\u212aen", "=", ": ", '"', " ", "😀", "\n", "AKIA"]
     fragments += ["token=", "0123abcd", "0123abcd", "ABCDEFG", "x.y/", "9"]
     texts = ODD_TEXTS + jumbles(fragments, 1000) + ["token=secret: abcdefghijklmnop"]
     texts += ["é0123456789abcdef" * 20_000]
@@ -104,7 +104,7 @@ def test_random_keys_are_found_more_surely_the_longer_they_are(spark):
 
 def test_identifiers_and_paths_are_seldom_taken_for_secrets(spark):
     sample = random.Random(0).sample
-    names = [sample(NAME_PARTS, 4) for _ in range(200)]
+    names = [sample(WORDS, 4) for _ in range(200)]
     texts = ["".join(map(str.title, parts)) for parts in names]
     texts += [sign.join(parts) + "2" for parts in names for sign in ("", "/", "_", "-")]
 

@@ -43,7 +43,8 @@ def test_vocabularies_full_of_ties_and_gaps(spark, byte_fallback, spans_words):
     pieces = ["".join(signs) for size in (1, 2, 3, 4) for signs in product("▁abé", repeat=size)]
     usable = [piece for piece in pieces if spans_words or "▁" not in piece.lstrip("▁")]
     chosen = ["▁", *generator.sample(usable, len(usable) // 2)]
-    vocabulary = Vocabulary({piece: -generator.randint(1, 3) / 2 for piece in chosen}, byte_fallback)
+    scores = {piece: -generator.randint(1, 3) / 2 for piece in chosen}
+    vocabulary = Vocabulary(scores, byte_fallback)
     texts = ODD_TEXTS + jumbles(["▁", "a", "a", "b", "é", "😀"], 3000, 40) + ["abé" * 50_000]
 
     assert count(spark, vocabulary, texts) == count_by_library(vocabulary, texts)
