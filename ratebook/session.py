@@ -19,6 +19,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Otherwise each start of a stream gets a class loader of its own and compiles all code anew.
     "spark.sql.artifact.isolation.enabled": "false",
+    # The default of 100 is fewer classes than one job of many steps generates.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
