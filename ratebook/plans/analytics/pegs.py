@@ -144,7 +144,7 @@ def _at_mixed_tables(seats: DataFrame) -> DataFrame:
 def _outsiders_with_everyone(seats: DataFrame) -> DataFrame:
     """One of two currencies from different groups is always outside the largest group."""
     outsiders = seats.where(F.col("group_code") != F.col("largest_group"))
-    everyone = seats.select("table", "iso_currency", "group_code").toDF("table", "partner", "theirs")
+    everyone = seats.selectExpr("`table`", "iso_currency AS partner", "group_code AS theirs")
     met = balanced_join(outsiders, everyone, ["table"])
     return met.where(F.col("group_code") != F.col("theirs")).select("iso_currency", "partner")
 

@@ -55,8 +55,9 @@ def test_each_file_is_stored_once(spark, inbox):
 
 def test_a_file_that_comes_in_parts_keeps_its_name(spark, inbox):
     names = ["a b+c%20.csv", "_é:{x}[1]*.gz"]
-    lines = frame(spark, [(name, "EUR,20190307,2,.5") for name in names] * 4, "name string, x string")
-    lines.toDF("file_name", "x").write.mode("append").partitionBy("file_name").text(str(inbox))
+    rows = [(name, "EUR,20190307,2,.5") for name in names] * 4
+    lines = frame(spark, rows, "file_name string, line_text string").repartition(4)
+    lines.write.mode("append").partitionBy("file_name").text(str(inbox))
 
     assert len(list(inbox.glob("*/part-*"))) > len(names)
     assert ingest(spark, inbox)[0] == bag([(name, "EUR", DAY, 2.0, 0.5) for name in names] * 4)

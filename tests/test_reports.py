@@ -67,8 +67,9 @@ def test_revisions_tell_reloads_from_changes_and_count_null_as_a_value(stored):
 
 def test_a_snapshot_includes_its_moment_and_breaks_ties_by_value(stored):
     versions = [(day(0), value, EARLY) for value in (None, 2.0, 1.0)]
+    versions += [(day(0), 9.0, LATE), (day(1), 9.0, LATE)]
 
-    snapshot = series.as_known_at(stored(*versions, (day(0), 9.0, LATE), (day(1), 9.0, LATE)), EARLY)
+    snapshot = series.as_known_at(stored(*versions), EARLY)
 
     assert bag(snapshot) == bag([(1, 1, day(0), 2.0, EARLY)])
 
@@ -82,10 +83,10 @@ def test_the_latest_value_skips_one_that_was_withdrawn(stored, definitions, item
 
 
 def test_monthly_bars_use_the_newest_versions_and_end_with_the_month(stored):
-    first_loads = [(day(n), value, EARLY) for n, value in [(0, 99.0), (1, 2.0), (9, 50.0), (31, 7.0)]]
-    later_loads = [(day(0), None, LATE), (day(9), 5.0, LATE), (day(30), -1.0, LATE)]
+    first = [(day(n), value, EARLY) for n, value in [(0, 99.0), (1, 2.0), (9, 50.0), (31, 7.0)]]
+    later = [(day(0), None, LATE), (day(9), 5.0, LATE), (day(30), -1.0, LATE)]
 
-    assert bag(series.monthly_bars(stored(*first_loads, *later_loads))) == bag(
+    assert bag(series.monthly_bars(stored(*first, *later))) == bag(
         [(1, 1, day(0), 2.0, 5.0, -1.0, -1.0, 2.0, 3), (1, 1, day(31), 7.0, 7.0, 7.0, 7.0, 7.0, 1)]
     )
 
@@ -141,7 +142,8 @@ def test_an_even_median_is_a_mean_and_exactly_twice_it_is_no_spike(rates):
 
 
 def test_cross_rates_need_both_quotes_and_take_the_greatest(rates):
-    rows = rate_rows("CAD", [0.5, 0.25], start=1) + rate_rows("EUR", [2, 2]) + rate_rows("EUR", [1, 1])
+    rows = rate_rows("CAD", [0.5, 0.25], start=1)
+    rows += rate_rows("EUR", [2, 2]) + rate_rows("EUR", [1, 1])
 
     assert bag(against_base(rates(rows), "CAD")) == bag([("EUR", day(1), 4.0, 0.25)])
 
