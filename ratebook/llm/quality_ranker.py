@@ -6,8 +6,8 @@ logistic loss on the feature differences of preferred pairs. Strengths only rank
 between keeping and dropping is a quantile of the strengths of the whole corpus.
 
 A null text is scored as the empty one. Every row is scored, even if it or its id repeats; a null id
-has no label. Null labels, and labels or preferences without a document, are ignored. With nothing
-to learn from, all documents tie, and all are kept.
+has no label. Null labels, and labels or preferences without a document, are ignored. A repeated
+preference counts once. With nothing to learn from, all documents tie, and all are kept.
 """
 
 import math
@@ -81,7 +81,7 @@ def score_quality(
     features = materialize(describe(docs), "features")
     if preferences is None:
         preferences = preferences_from_labels(labels, seed=training.seed)
-    weights = fit_weights(_sampled_differences(features, preferences, training), training.ridge)
+    weights = fit_weights(_differences(features, _sample(preferences, training)), training.ridge)
     terms = F.zip_with("features", F.lit(weights.tolist()), lambda value, weight: value * weight)
     strengths = features.select("doc_id", array_sum(terms, "double").alias("strength"))
 
@@ -143,18 +143,25 @@ def fit_weights(differences: np.ndarray, ridge: float) -> np.ndarray:
     return weights / scale
 
 
-def _sampled_differences(
-    features: DataFrame, preferences: DataFrame, training: Training
-) -> np.ndarray:
+def _sample(preferences: DataFrame, training: Training) -> DataFrame:
+    """At most `max_pairs` distinct pairs. They are thinned first, so the limit gathers few."""
+    pairs = materialize(preferences.select("winner", "loser").distinct(), "preferences")
+    draw = F.pmod(F.xxhash64(F.lit(training.seed), *pairs.columns), F.lit(max(1, pairs.count())))
+    thinned = pairs.where(draw < training.max_pairs).orderBy(draw, *pairs.columns)
+    return materialize(thinned.limit(training.max_pairs), "sample")
+
+
+def _differences(features: DataFrame, sample: DataFrame) -> np.ndarray:
     """An id with several texts stands for the least of their feature vectors."""
-    one_each = features.groupBy("doc_id").agg(F.min("features"))
-    pairs = preferences.select("winner", "loser")
-    for side in pairs.columns:
+    ids = F.broadcast(sample.select(F.explode(F.array(*sample.columns)).alias("doc_id")))
+    one_each = features.join(ids, "doc_id", "semi").groupBy("doc_id").agg(F.min("features"))
+    pairs = sample
+    for side in sample.columns:
         pairs = pairs.join(one_each.toDF(side, f"{side}_features"), side)
     difference = F.zip_with("winner_features", "loser_features", lambda won, lost: won - lost)
-    sample = pairs.orderBy(F.xxhash64(F.lit(training.seed), "winner", "loser"))
-    rows = sample.limit(training.max_pairs).select(difference).toArrow().column(0)
-    return rows.combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+    rows = pairs.select(*sample.columns, difference.alias("difference")).toArrow()
+    in_order = rows.sort_by([(side, "ascending") for side in sample.columns])["difference"]
+    return in_order.combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
 
 
 def _threshold(strengths: DataFrame, labels: DataFrame | None, drop_share: float | None) -> float:
