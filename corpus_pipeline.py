@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratebook import build_session
 from ratebook.llm import decontamination, jaccard_join, mixing, quality_rules, secret_scan
 from ratebook.llm.queries import RECIPE, read_table
-from ratebook.sources.scratch import materialize
+from ratebook.sources.scratch import materialize_steps
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +51,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the folder's `documents`. Each stage is written to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """The training mix of the folder's `documents`.
+
+    Each stage is written as Parquet to the shared folder, and freed once the next one is written.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return materialize_steps(spark, lambda: stage(spark, result_of(earlier), sf_dir), name)
+
+    return result_of(STAGES)
 
 
 def main() -> None:

@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 import tracemalloc
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -64,6 +65,21 @@ def test_the_query_returns_every_sample_page(spark, medium_data):
     assert bag(archived) == bag((*described(page.page_id, page.html), page.url) for page in pages)
 
 
+def test_tasks_that_die_or_run_twice_leave_each_record_once(spark, tmp_path):
+    def dying():
+        yield GOOD
+        raise OSError("the executor is lost")
+
+    with patch.object(warc, "TaskContext") as context:
+        context.get().partitionId.return_value = 3
+        for _ in range(2):
+            warc._write_partition(iter([GOOD, GOOD]), tmp_path.as_uri())
+        with pytest.raises(OSError, match="lost"):
+            warc._write_partition(dying(), tmp_path.as_uri())
+
+    assert bag(warc.read_archives(spark, str(tmp_path)).select("status")) == bag([("ok",)] * 2)
+
+
 def test_each_record_is_a_gzip_member_that_can_be_read_alone():
     blocks = [random.Random(size).randbytes(size) for size in (0, 1, 16_200, 16_384, 100_000)]
     archive = b"".join(encode_record({"WARC-Type": "resource"}, block) for block in blocks)
