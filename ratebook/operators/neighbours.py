@@ -57,7 +57,7 @@ class Search:
     tolerance: float = 0.015
     block_size: int = 2048
     pivots: int = 256
-    max_passes: int = 50
+    max_passes: int = 200
 
     def __post_init__(self) -> None:
         if self.tolerance <= 0 or self.block_size < 2 * (self.neighbours + 1):

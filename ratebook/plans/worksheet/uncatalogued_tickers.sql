@@ -7,3 +7,4 @@ WITH pairs AS (
 SELECT DISTINCT iso_currency, direction, ticker AS granularity1
 FROM pairs
 ANTI JOIN indx_granularity_item item ON item.granularity1 = ticker AND granularity_level_id = 58
+WHERE iso_currency IS NOT NULL

@@ -1,6 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,14 @@ from tests.awkward_tables import awkward_tables
 from tests.helpers import write_dataset
 from tests.worked_example import write_example
 
+JVM_OPTIONS = [
+    # No test runs long enough to repay the optimizing compiler.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    # Without its native library, Hadoop starts a process for each local file that it creates.
+    *["-Djdk.lang.Process.launchMechanism=vfork"] * (sys.platform == "linux"),
+]
+
 settings.register_profile(
     "spark",
     max_examples=4,
@@ -33,8 +42,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.ui.retainedExecutions": "20",
-            # No test runs long enough to repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         },
     )
     session.sparkContext.setLogLevel("OFF")

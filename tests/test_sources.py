@@ -44,6 +44,18 @@ def test_a_scope_frees_only_what_was_made_inside_it(spark):
     assert Path(outside).is_dir() and not Path(inside).exists()
 
 
+def test_the_result_of_several_steps_outlives_their_tables(spark):
+    on_the_way = []
+
+    def steps():
+        numbers = scratch.materialize(spark.range(3).repartition(2), "numbers")
+        on_the_way.extend(Path(file.removeprefix("file://")) for file in numbers.inputFiles())
+        return numbers.agg(F.sum("id").alias("total"))
+
+    assert bag(scratch.materialize_steps(spark, steps, "total")) == bag([(3,)])
+    assert on_the_way and not any(file.exists() for file in on_the_way)
+
+
 def test_only_scratch_folders_can_be_freed(spark, tmp_path):
     own = scratch.new_folder(spark, "own")
 
