@@ -7,14 +7,15 @@ must share a prefix token under each of several orders before it is verified (Ro
 1. Documents with the same set become one set with a number of copies.
 2. Sets with a whole prefix of shingles that no other document has are set aside.
 3. The rest get their prefixes in the first order, rarest first, which puts boilerplate last.
-4. Neighbouring sets are packed into cells of bounded size. A set travels to the tile of its own
+4. Sets of one size that differ only in shingles of their own are twins, such as one page with
+   different serial numbers. They are equally similar to any other set, so one stands for all.
+5. Neighbouring sets are packed into cells of bounded size. A set travels to the tile of its own
    cell and another only if it shares a prefix token with that other cell.
-5. Each tile intersects the filters of all orders and verifies what is left. It returns a count
-   and one edge per set, never the pairs.
-6. Connected components join the tiles' edges.
+6. Each tile intersects the filters of all orders and verifies what is left. It returns a count
+   and one edge per set, never the pairs. Connected components then join the tiles' edges.
 
-No link is lost, short of a collision of 64-bit hashes. Exact copies cost linear time. Counting the
-links among n different near copies takes time in n squared, spread over as many tiles as it needs.
+No link is lost, short of a collision of 64-bit hashes. Copies and twins cost linear time. Counting
+the links among n other near copies of one text takes time in n squared, in as many tiles as needed.
 """
 
 import numpy as np
@@ -37,6 +38,8 @@ CELL_SETS = 512
 # Step 2 looks at this much more of the hash range than a prefix takes up.
 _PROBE_MARGIN = 0.15
 
+_TWIN_KEY = ["shared_digest", "size", "n_shared", "prefix"]
+
 
 def similarity_classes(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """`doc_id`, `n_shingles`, `component_id` and `n_links` for every row of `docs`.
@@ -72,11 +75,13 @@ def _classify(docs: DataFrame, rule: Similarity) -> DataFrame:
     def steps() -> DataFrame:
         rows = materialize(_summaries(texts, rule), "summaries")
         sets = materialize(_distinct_sets(rows), "sets")
-        shingled = materialize(_with_shingles(_linkable(sets, rows, rule), texts, rule), "shingles")
+        linkable = materialize(_linkable(sets, rows, rule), "linkable")
+        shingled = materialize(_with_shingles(linkable, texts, rule), "shingles")
         prefixes = materialize(_rarest_first_prefixes(shingled, rule), "prefixes")
-        cells = materialize(_cells(prefixes), "cells")
+        twins = materialize(_twins(prefixes, rule), "twins")
+        cells = materialize(_cells(twins), "cells")
         links = materialize(_compare_in_tiles(cells, shingled, rule), "links")
-        classes = materialize(_classes(sets, links), "classes")
+        classes = materialize(_classes(sets, _linked_sets(prefixes, twins, links)), "classes")
         return balanced_join(rows, classes, ["digest"], "left").select(
             "key",
             "size",
@@ -101,15 +106,14 @@ def _summaries(texts: DataFrame, rule: Similarity) -> DataFrame:
         return [(xxh3_128_digest(own), len(own), own[own <= highest_probe]) for own in sets]
 
     fields = "digest binary, size bigint, probes array<bigint>"
-    summaries = texts.select("key", map_texts(F.col("text"), lambda: summarize, fields).alias("set"))
+    summaries = texts.withColumn("set", map_texts(F.col("text"), lambda: summarize, fields))
     return summaries.select("key", "set.*", F.monotonically_increasing_id().alias("number"))
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
-    return (
-        rows.where(F.col("size") > 0)
-        .groupBy("digest", "size")
-        .agg(F.min("number").alias("set_id"), F.min("key").alias("key"), F.count("*").alias("copies"))
+    alike = rows.where(F.col("size") > 0).groupBy("digest", "size")
+    return alike.agg(
+        F.min("number").alias("set_id"), F.min("key").alias("key"), F.count("*").alias("copies")
     )
 
 
@@ -141,27 +145,52 @@ def _with_shingles(sets: DataFrame, texts: DataFrame, rule: Similarity) -> DataF
 
 
 def _rarest_first_prefixes(shingled: DataFrame, rule: Similarity) -> DataFrame:
-    """One row per set and `shingle` of its prefix, unless no other set has that shingle."""
-    postings = shingled.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").count().where(F.col("count") > 1)
-    rarest_first = Window.partitionBy("set_id").orderBy(F.asc_nulls_first("count"), "shingle")
+    """Of the shingles that a set shares with others: a digest, their number and its `prefix`."""
+    postings = shingled.select("set_id", F.explode("shingles").alias("shingle"))
+    frequent = postings.groupBy("shingle").count().where(F.col("count") > 1)
+    shared = (
+        balanced_join(postings, frequent, ["shingle"], "left")
+        .where(F.col("count").isNotNull())
+        # A set's shingles are scattered over all tasks, so gathering them there first is no gain.
+        .repartition("set_id")
+        .groupBy("set_id")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
+    )
+    in_prefix = _prefix_length(rule) - F.col("size") + F.size("shared")
     return (
-        balanced_join(postings, shared, ["shingle"], "left")
-        .withColumn("rank", F.row_number().over(rarest_first))
-        .where((F.col("rank") <= _prefix_length(rule)) & F.col("count").isNotNull())
-        .select("set_id", "size", "shingle")
+        shared.join(shingled.drop("shingles"), "set_id")
+        .where(in_prefix > 0)
+        .select(
+            "set_id",
+            "size",
+            "copies",
+            F.xxhash64("shared").alias("shared_digest"),
+            F.size("shared").alias("n_shared"),
+            F.slice("shared", 1, in_prefix.cast("int")).alias("prefix"),
+        )
     )
 
 
-def _cells(prefixes: DataFrame) -> DataFrame:
-    """Each set's `prefix` and `cell`. Sets with the same least neighbour fill cells together."""
-    buckets = prefixes.groupBy("shingle").agg(
+def _twins(prefixes: DataFrame, rule: Similarity) -> DataFrame:
+    """Per group of twins: the `set_id` of one, the `copies` of all, and if they `are_linked`."""
+    union = 2 * F.col("size") - F.col("n_shared")
+    return (
+        prefixes.groupBy(*_TWIN_KEY)
+        .agg(F.min("set_id").alias("set_id"), F.sum("copies").alias("copies"))
+        .withColumn("are_linked", F.col("n_shared").cast("long") * 100 >= rule.min_percent * union)
+    )
+
+
+def _cells(sets: DataFrame) -> DataFrame:
+    """Each set's `cell`. Sets with the same least neighbour fill cells together."""
+    postings = sets.select("set_id", "size", "copies", F.explode("prefix").alias("shingle"))
+    buckets = postings.groupBy("shingle").agg(
         F.min("set_id").alias("least"), F.count("*").alias("holders")
     )
     anchored = materialize(
-        balanced_join(prefixes, buckets, ["shingle"], "left")
+        balanced_join(postings, buckets, ["shingle"], "left")
         .where(F.col("holders") > 1)
-        .groupBy("set_id", "size")
+        .groupBy("set_id", "size", "copies")
         .agg(F.min("least").alias("anchor"), F.collect_list("shingle").alias("prefix")),
         "anchors",
     )
@@ -169,7 +198,7 @@ def _cells(prefixes: DataFrame) -> DataFrame:
     needs = anchored.groupBy("anchor").agg(F.ceil(F.sum(cell_share)).alias("cells"))
     cell = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("cells")))
     placed = balanced_join(anchored, needs, ["anchor"], "left")
-    return placed.select("set_id", "prefix", cell.alias("cell"))
+    return placed.select("set_id", "copies", "prefix", cell.alias("cell"))
 
 
 def _compare_in_tiles(cells: DataFrame, shingled: DataFrame, rule: Similarity) -> DataFrame:
@@ -180,10 +209,12 @@ def _compare_in_tiles(cells: DataFrame, shingled: DataFrame, rule: Similarity) -
 
     postings = cells.select("set_id", "cell", F.explode("prefix").alias("shingle"))
     homes = postings.select("shingle", F.col("cell").alias("other")).distinct()
-    visits = balanced_join(postings, homes, ["shingle"], "left").select("set_id", "other").distinct()
     return (
-        visits.join(cells, "set_id")
-        .join(shingled.drop("size"), "set_id")
+        balanced_join(postings, homes, ["shingle"], "left")
+        .select("set_id", "other")
+        .distinct()
+        .join(cells, "set_id")
+        .join(shingled.select("set_id", "shingles"), "set_id")
         .withColumns({"low": F.least("cell", "other"), "high": F.greatest("cell", "other")})
         .groupBy("low", "high")
         .applyInArrow(compare, "set_id bigint, root bigint, n_links bigint")
@@ -205,22 +236,34 @@ def _compare_tile(tile: pa.Table, rule: Similarity) -> pa.Table:
     return pa.table({"set_id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
 
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """The `leader` and `n_links` of each `digest` that has a copy or a link."""
+def _linked_sets(prefixes: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
+    """The `component` of each set that is linked with others, and their copies as `to_others`."""
     components = connected_components(links.select("set_id", "root")).toDF("set_id", "component")
-    degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("to_others"))
-    members = materialize(
-        sets.join(degrees, "set_id", "left")
+    degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    outcomes = (
+        twins.join(degrees, "set_id", "left")
         .join(components, "set_id", "left")
         .select(
-            "digest",
-            "key",
+            *_TWIN_KEY,
             F.coalesce("component", "set_id").alias("component"),
-            (F.coalesce("to_others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.zeroifnull("n_links").alias("beyond_twins"),
+            F.when(F.col("are_linked"), F.col("copies")).alias("among_twins"),
         )
-        .where(F.col("n_links") > 0),
-        "members",
     )
+    to_others = F.col("beyond_twins") + F.zeroifnull(F.col("among_twins") - F.col("copies"))
+    linked = balanced_join(prefixes, outcomes, _TWIN_KEY, "left").where(to_others > 0)
+    return linked.select("set_id", "component", to_others.alias("to_others"))
+
+
+def _classes(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """The `leader` and `n_links` of each `digest` that has a copy or a link."""
+    members = sets.join(linked, "set_id", "left").select(
+        "digest",
+        "key",
+        F.coalesce("component", "set_id").alias("component"),
+        (F.zeroifnull("to_others") + F.col("copies") - 1).alias("n_links"),
+    )
+    members = materialize(members.where(F.col("n_links") > 0), "members")
     leaders = members.groupBy("component").agg(F.min("key").alias("leader"))
     led = balanced_join(members, leaders, ["component"], "left")
     return led.select("digest", "leader", "n_links")

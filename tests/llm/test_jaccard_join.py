@@ -28,7 +28,8 @@ def compare_all_pairs(rows, rule):
             for member in (joined := groups[a] | groups[b]):
                 groups[member] = joined
     ids = [{rows[member][0] for member in group} - {None} for group in groups]
-    return [(row[0], len(sets[i]), min(ids[i], default=None), links[i]) for i, row in enumerate(rows)]
+    least = [min(own, default=None) for own in ids]
+    return [(row[0], len(sets[i]), least[i], links[i]) for i, row in enumerate(rows)]
 
 
 def tangled_corpus():
@@ -60,6 +61,23 @@ def test_links_and_components_are_exact_across_tiles(spark, tiny_cells, rule):
     assert bag(classes) == bag(compare_all_pairs(rows, rule))
 
 
+def test_twins_are_compared_once_whether_or_not_they_are_linked(spark, monkeypatch):
+    tight, loose, lone = prose(1, 100), prose(2, 40), prose(3, 40)
+    texts = [replaced(words, [20], n) for n, words in enumerate([tight, loose, lone] * 99)]
+    rows = list(enumerate([*texts, " ".join(loose), texts[0], texts[-1]]))
+    compared, place = [], jaccard_join._cells
+
+    def record(sets):
+        compared.append(sets.count())
+        return place(sets)
+
+    monkeypatch.setattr(jaccard_join, "_cells", record)
+
+    classes = jaccard_join.similarity_classes(documents(spark, rows))
+
+    assert bag(classes) == bag(compare_all_pairs(rows, Similarity())) and compared == [4]
+
+
 def test_hot_keys_change_nothing(spark, tiny_cells, as_if_huge):
     rows = [(n, replaced(prose(1, 60), [n % 20 * 3])) for n in range(50)]
 
