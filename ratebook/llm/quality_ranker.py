@@ -102,19 +102,19 @@ def describe(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", bind(measure(whole_text()), vector).alias("features"))
 
 
-def preferences_from_labels(labels: DataFrame, rounds: int = 16, seed: int = 0) -> DataFrame:
+def preferences_from_labels(labels: DataFrame, deals: int = 16, seed: int = 0) -> DataFrame:
     """Random pairs of a good `winner` and a bad `loser`, in number linear in the labels.
 
-    Each round deals the labelled documents out to as many tables as the rarer label has documents,
+    Each deal seats the labelled documents at as many tables as the rarer label has documents,
     and each table puts up one pair.
     """
     is_good, is_bad = F.col("quality") == 1, F.col("quality") == 0
     tables = max(1, min(labels.agg(F.count_if(is_good), F.count_if(is_bad)).first()))
-    round_number = F.explode(F.sequence(F.lit(1), F.lit(rounds))).alias("round")
-    draw = F.xxhash64(F.lit(seed), "round", "doc_id")
+    deal = F.explode(F.sequence(F.lit(1), F.lit(deals))).alias("deal")
+    draw = F.xxhash64(F.lit(seed), "deal", "doc_id")
     return (
-        labels.select("doc_id", "quality", round_number)
-        .groupBy("round", F.pmod(draw, F.lit(tables)))
+        labels.select("doc_id", "quality", deal)
+        .groupBy("deal", F.pmod(draw, F.lit(tables)))
         .agg(
             F.min_by("doc_id", F.when(is_good, draw)).alias("winner"),
             F.min_by("doc_id", F.when(is_bad, draw)).alias("loser"),

@@ -63,7 +63,11 @@ def test_links_and_components_are_exact_across_tiles(spark, tiny_cells, rule):
 
 def test_twins_are_compared_once_whether_or_not_they_are_linked(spark, monkeypatch):
     tight, loose, lone = prose(1, 100), prose(2, 40), prose(3, 40)
-    texts = [replaced(words, [20], n) for n, words in enumerate([tight, loose, lone] * 99)]
+    # Six words of their own keep long twins linked, but short ones only through the bare text.
+    texts = [
+        " ".join(words + [f"own{n}-{i}" for i in range(6)])
+        for n, words in enumerate([tight, loose, lone] * 99)
+    ]
     rows = list(enumerate([*texts, " ".join(loose), texts[0], texts[-1]]))
     compared, place = [], jaccard_join._cells
 
@@ -75,7 +79,8 @@ def test_twins_are_compared_once_whether_or_not_they_are_linked(spark, monkeypat
 
     classes = jaccard_join.similarity_classes(documents(spark, rows))
 
-    assert bag(classes) == bag(compare_all_pairs(rows, Similarity())) and compared == [4]
+    assert bag(classes) == bag(compare_all_pairs(rows, Similarity()))
+    assert compared == [4]
 
 
 def test_hot_keys_change_nothing(spark, tiny_cells, as_if_huge):

@@ -9,6 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from ratebook.llm import queries
 from ratebook.llm.mixing import Recipe, allocate, mix
 from tests.helpers import bag, frame
 from tests.llm.corpus import documents, sentence, with_clashes
@@ -99,6 +100,16 @@ def test_repeated_rows_share_the_last_tokens_and_rows_without_tokens_go(spark):
     assert bag(mixed.select("doc_id", "epoch", "tokens_used")) == bag(uses)
 
 
+def test_the_sample_corpus_is_mixed_to_the_weights_of_its_domains(spark, medium_data):
+    texts = queries.read_table(spark, medium_data, "documents").select("text").collect()
+    total = sum(len(text.split()) for (text,) in texts)
+
+    mixed = queries.source_mix(spark, medium_data).groupBy("domain").sum("tokens_used")
+
+    shares = {"web": 0.5 * total, "books": 0.3 * total, "forums": 0.2 * total}
+    assert dict(mixed.collect()) == pytest.approx(shares, abs=1)
+
+
 def test_a_negative_weight_is_refused():
     with pytest.raises(ValueError, match="negative"):
         Recipe(source_weights={"site": -1})
