@@ -140,7 +140,9 @@ def _with_shingles(sets: DataFrame, texts: DataFrame, rule: Similarity) -> DataF
         return [shingle_set(text, rule.shingle_words) for text in batch]
 
     shingles = map_texts(F.col("text"), lambda: shingle, "array<bigint>")
-    one_text_each = texts.join(sets, "key").dropDuplicates(["set_id"])
+    # The sets are a share of the corpus, so they are never broadcast. Hashing them in each task
+    # spares sorting the texts.
+    one_text_each = texts.join(sets.hint("shuffle_hash"), "key").dropDuplicates(["set_id"])
     return one_text_each.select("set_id", "copies", "size", shingles.alias("shingles"))
 
 
