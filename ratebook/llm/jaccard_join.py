@@ -186,20 +186,16 @@ def _twins(prefixes: DataFrame, rule: Similarity) -> DataFrame:
 def _cells(sets: DataFrame) -> DataFrame:
     """Each set's `cell`. Sets with the same least neighbour fill cells together."""
     postings = sets.select("set_id", "size", "copies", F.explode("prefix").alias("shingle"))
-    buckets = postings.groupBy("shingle").agg(
-        F.min("set_id").alias("least"), F.count("*").alias("holders")
-    )
     anchored = materialize(
-        balanced_join(postings, buckets, ["shingle"], "left")
+        _with_totals(postings, "shingle", least=F.min("set_id"), holders=F.count("*"))
         .where(F.col("holders") > 1)
         .groupBy("set_id", "size", "copies")
         .agg(F.min("least").alias("anchor"), F.collect_list("shingle").alias("prefix")),
         "anchors",
     )
     cell_share = F.greatest(F.col("size") / CELL_SHINGLES, F.lit(1 / CELL_SETS))
-    needs = anchored.groupBy("anchor").agg(F.ceil(F.sum(cell_share)).alias("cells"))
+    placed = _with_totals(anchored, "anchor", cells=F.ceil(F.sum(cell_share)))
     cell = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("cells")))
-    placed = balanced_join(anchored, needs, ["anchor"], "left")
     return placed.select("set_id", "copies", "prefix", cell.alias("cell"))
 
 
@@ -266,6 +262,14 @@ def _classes(sets: DataFrame, linked: DataFrame) -> DataFrame:
         (F.zeroifnull("to_others") + F.col("copies") - 1).alias("n_links"),
     )
     members = materialize(members.where(F.col("n_links") > 0), "members")
-    leaders = members.groupBy("component").agg(F.min("key").alias("leader"))
-    led = balanced_join(members, leaders, ["component"], "left")
+    led = _with_totals(members, "component", leader=F.min("key"))
     return led.select("digest", "leader", "n_links")
+
+
+def _with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add aggregates over each row's `key`, where a window would gather a hot key in one task.
+
+    They are stored, so that adaptive execution can also split keys too small to be salted.
+    """
+    per_key = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    return balanced_join(rows, materialize(per_key, "totals"), [key], "left")
