@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.operators.skew import parts_for_any_key, parts_per_key
+from ratebook.sources import scratch
 
 _JOIN_TYPES = ("inner", "left", "semi", "anti")
 
@@ -70,6 +71,16 @@ def side_by_side(
     return balanced_join(left, right, keys, nulls_match=True)
 
 
+def with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add aggregates over each row's `key`, where a window would gather a hot key in one task.
+
+    They are stored, so that adaptive execution can also split keys too small to be salted. A row
+    with a null key gets null totals.
+    """
+    per_key = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    return balanced_join(rows, scratch.materialize(per_key, "totals"), [key], "left")
+
+
 def _salt(
     spread: DataFrame, copied: DataFrame, parts: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:

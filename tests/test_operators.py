@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratebook.operators.components import connected_components
-from ratebook.operators.joins import balanced_join
+from ratebook.operators.joins import balanced_join, with_totals
 from ratebook.operators.ordering import number_rows, number_within
 from ratebook.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_condition
 from ratebook.operators.smoothing import with_exponential_mean
@@ -138,3 +138,11 @@ def test_exponential_means_follow_the_recursion_across_blocks(spark, decay):
 def test_an_added_row_keeps_the_column_types(spark):
     rows = frame(spark, [(1, 0.5)], "id smallint, value float")
     assert with_row(rows, [2, 1]).dtypes == rows.dtypes
+
+
+def test_totals_reach_every_row_of_a_hot_key_in_many_tasks(skewed):
+    counted = with_totals(skewed, "key", copies=F.count("*"))
+
+    half = SKEWED_ROWS // 2
+    assert bag(counted.groupBy("copies").count()) == bag([(1, half), (half, half)])
+    assert largest_task_share(counted) < 0.3
