@@ -9,31 +9,31 @@ must share a prefix token under each of several orders before it is verified (Ro
 3. The rest get their prefixes in the first order, rarest first, which puts boilerplate last.
 4. Sets of one size that differ only in shingles of their own are twins, such as one page with
    different serial numbers. They are equally similar to any other set, so one stands for all.
-5. Neighbouring sets are packed into cells of bounded size. A set travels to the tile of its own
-   cell and another only if it shares a prefix token with that other cell.
-6. Each tile intersects the filters of all orders and verifies what is left. It returns a count
-   and one edge per set, never the pairs. Connected components then join the tiles' edges.
+5. Sets that share a prefix token meet in `tiles` of bounded size, which intersect the filters of
+   all orders and verify what is left.
+6. Connected components join the tiles' edges.
 
 No link is lost, short of a collision of 64-bit hashes. Copies and twins cost linear time. Counting
 the links among n other near copies of one text takes time in n squared, in as many tiles as needed.
+Dropping near duplicates needs no counts, so it skips the pairs that are known to be connected.
 """
 
+from collections.abc import Callable
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from ratebook.llm import tiles
 from ratebook.llm.batches import map_texts
 from ratebook.llm.columns import document_key
-from ratebook.llm.shingles import Similarity, candidates, least_reachable, shingle_set, verified
+from ratebook.llm.shingles import Similarity, shingle_set
 from ratebook.operators.components import connected_components
-from ratebook.operators.joins import balanced_join
+from ratebook.operators.joins import balanced_join, with_totals
 from ratebook.sources.scratch import materialize, materialize_steps
 
-# A cell holds about this many shingles or this many sets, whichever comes first.
-CELL_SHINGLES = 1 << 18
-CELL_SETS = 512
+_LinkSearch = Callable[[DataFrame, DataFrame, Similarity], DataFrame]
 
 # Step 2 looks at this much more of the hash range than a prefix takes up.
 _PROBE_MARGIN = 0.15
@@ -48,7 +48,7 @@ def similarity_classes(docs: DataFrame, rule: Similarity = Similarity()) -> Data
     `n_links` counts the other rows that are similar enough, repeats of the row itself included.
     A null text, or one without words, has no shingles and no links.
     """
-    return _classify(docs, rule).select(
+    return _classify(docs, rule, tiles.all_links).select(
         "key.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("leader.doc_id").alias("component_id"),
@@ -61,14 +61,15 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
 
     Texts without words all stay, except that rows equal in both id and text always stay once.
     """
-    leaders = _classify(docs, rule).where(F.col("key") == F.col("leader")).select("key")
+    classes = _classify(docs, rule, tiles.spanning_links)
+    leaders = classes.where(F.col("key") == F.col("leader")).select("key")
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
     once = rows.withColumn("repeat", F.row_number().over(repeats)).where(F.col("repeat") == 1)
     return once.join(leaders, "key", "semi").select("row.*")
 
 
-def _classify(docs: DataFrame, rule: Similarity) -> DataFrame:
+def _classify(docs: DataFrame, rule: Similarity, find_links: _LinkSearch) -> DataFrame:
     """Each row's `key`, `size`, `n_links` and `leader`, the least key of its component."""
     texts = docs.select(document_key().alias("key"), "text")
 
@@ -79,8 +80,7 @@ def _classify(docs: DataFrame, rule: Similarity) -> DataFrame:
         shingled = materialize(_with_shingles(linkable, texts, rule), "shingles")
         prefixes = materialize(_rarest_first_prefixes(shingled, rule), "prefixes")
         twins = materialize(_twins(prefixes, rule), "twins")
-        cells = materialize(_cells(twins), "cells")
-        links = materialize(_compare_in_tiles(cells, shingled, rule), "links")
+        links = find_links(twins, shingled, rule)
         classes = materialize(_classes(sets, _linked_sets(prefixes, twins, links)), "classes")
         return balanced_join(rows, classes, ["digest"], "left").select(
             "key",
@@ -183,57 +183,6 @@ def _twins(prefixes: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
-def _cells(sets: DataFrame) -> DataFrame:
-    """Each set's `cell`. Sets with the same least neighbour fill cells together."""
-    postings = sets.select("set_id", "size", "copies", F.explode("prefix").alias("shingle"))
-    anchored = materialize(
-        _with_totals(postings, "shingle", least=F.min("set_id"), holders=F.count("*"))
-        .where(F.col("holders") > 1)
-        .groupBy("set_id", "size", "copies")
-        .agg(F.min("least").alias("anchor"), F.collect_list("shingle").alias("prefix")),
-        "anchors",
-    )
-    cell_share = F.greatest(F.col("size") / CELL_SHINGLES, F.lit(1 / CELL_SETS))
-    placed = _with_totals(anchored, "anchor", cells=F.ceil(F.sum(cell_share)))
-    cell = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("cells")))
-    return placed.select("set_id", "copies", "prefix", cell.alias("cell"))
-
-
-def _compare_in_tiles(cells: DataFrame, shingled: DataFrame, rule: Similarity) -> DataFrame:
-    """Per tile and linked set: a `root` that it is connected with, and its `n_links` there."""
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, rule)
-
-    postings = cells.select("set_id", "cell", F.explode("prefix").alias("shingle"))
-    homes = postings.select("shingle", F.col("cell").alias("other")).distinct()
-    return (
-        balanced_join(postings, homes, ["shingle"], "left")
-        .select("set_id", "other")
-        .distinct()
-        .join(cells, "set_id")
-        .join(shingled.select("set_id", "shingles"), "set_id")
-        .withColumns({"low": F.least("cell", "other"), "high": F.greatest("cell", "other")})
-        .groupBy("low", "high")
-        .applyInArrow(compare, "set_id bigint, root bigint, n_links bigint")
-    )
-
-
-def _compare_tile(tile: pa.Table, rule: Similarity) -> pa.Table:
-    tile = tile.sort_by("set_id")
-    ids, copies, cell = (tile[name].to_numpy() for name in ("set_id", "copies", "cell"))
-    sets = [row.values.to_numpy() for row in tile["shingles"]]
-    rarest = [row.values.to_numpy() for row in tile["prefix"]]
-    sides = ids if tile["low"][0] == tile["high"][0] else cell
-    pairs = np.argwhere(sides[:, None] < sides)
-
-    links = verified(candidates(pairs, sets, rarest, rule), sets, rule)
-    n_links = np.zeros(len(ids), np.int64)
-    np.add.at(n_links, links.ravel(), copies[links[:, ::-1].ravel()])
-    roots = ids[least_reachable(links, len(ids))]
-    return pa.table({"set_id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-
 def _linked_sets(prefixes: DataFrame, twins: DataFrame, links: DataFrame) -> DataFrame:
     """The `component` of each set that is linked with others, and their copies as `to_others`."""
     components = connected_components(links.select("set_id", "root")).toDF("set_id", "component")
@@ -262,14 +211,5 @@ def _classes(sets: DataFrame, linked: DataFrame) -> DataFrame:
         (F.zeroifnull("to_others") + F.col("copies") - 1).alias("n_links"),
     )
     members = materialize(members.where(F.col("n_links") > 0), "members")
-    led = _with_totals(members, "component", leader=F.min("key"))
+    led = with_totals(members, "component", leader=F.min("key"))
     return led.select("digest", "leader", "n_links")
-
-
-def _with_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
-    """Add aggregates over each row's `key`, where a window would gather a hot key in one task.
-
-    They are stored, so that adaptive execution can also split keys too small to be salted.
-    """
-    per_key = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
-    return balanced_join(rows, materialize(per_key, "totals"), [key], "left")

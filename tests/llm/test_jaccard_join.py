@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ratebook.llm import jaccard_join, queries
+from ratebook.llm import jaccard_join, queries, tiles
 from ratebook.llm.shingles import Similarity, candidates, shingle_set
 from tests.helpers import bag
 from tests.llm.corpus import ODD_TEXTS, documents, prose, replaced, sentence, with_clashes
@@ -47,9 +47,21 @@ def tangled_corpus():
     return [*rows, *rows[:5], (None, texts[7]), (None, "no id"), (None, None), (3, "other text")]
 
 
+def rows_given_to(monkeypatch, name):
+    """A list that gets the size of the first argument of each call of that function of `tiles`."""
+    sizes, function = [], getattr(tiles, name)
+
+    def record(rows, *rest):
+        sizes.append(rows.distinct().count())
+        return function(rows, *rest)
+
+    monkeypatch.setattr(tiles, name, record)
+    return sizes
+
+
 @pytest.fixture
 def tiny_cells(monkeypatch):
-    monkeypatch.setattr(jaccard_join, "CELL_SETS", 8)
+    monkeypatch.setattr(tiles, "CELL_SETS", 8)
 
 
 @pytest.mark.parametrize("rule", [Similarity(3, 90), Similarity(2, 60, orders=5)])
@@ -69,13 +81,7 @@ def test_twins_are_compared_once_whether_or_not_they_are_linked(spark, monkeypat
         for n, words in enumerate([tight, loose, lone] * 99)
     ]
     rows = list(enumerate([*texts, " ".join(loose), texts[0], texts[-1]]))
-    compared, place = [], jaccard_join._cells
-
-    def record(sets):
-        compared.append(sets.count())
-        return place(sets)
-
-    monkeypatch.setattr(jaccard_join, "_cells", record)
+    compared = rows_given_to(monkeypatch, "all_links")
 
     classes = jaccard_join.similarity_classes(documents(spark, rows))
 
@@ -111,6 +117,35 @@ def test_one_row_of_each_component_stays(spark):
     assert bag(kept) == bag(with_clashes(documents(spark, staying)))
 
 
+def leaders(rows, rule):
+    return sorted({component for _, _, component, _ in compare_all_pairs(rows, rule)})
+
+
+def test_dropping_finds_the_links_that_miss_the_fullest_cells(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "CELL_SETS", 3)
+    generator, vocabulary, rule = random.Random(0), prose(9, 16), Similarity(1, 70)
+    # Every word has many holders, few of which are linked.
+    sparse = [" ".join(generator.sample(vocabulary, 6)) for _ in range(150)]
+    rows = list(enumerate([*sparse, *(text for _, text in tangled_corpus())]))
+
+    kept = jaccard_join.drop_near_duplicates(documents(spark, rows), rule)
+
+    assert sorted(row.doc_id for row in kept.collect()) == leaders(rows, rule)
+
+
+def test_dropping_a_crowd_of_near_copies_sends_each_to_a_few_tiles(spark, tiny_cells, monkeypatch):
+    generator, words = random.Random(0), prose(1, 200)
+    crowd = [replaced(words, generator.sample(range(200), 2), n) for n in range(800)]
+    outsiders = [" ".join(words[:140]), " ".join(words[60:])]
+    visits = rows_given_to(monkeypatch, "_compare_in_tiles")
+
+    kept = jaccard_join.drop_near_duplicates(documents(spark, crowd + outsiders))
+
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 800, 801]
+    # Counting all links would send each one to about a hundred.
+    assert sum(visits) < 10 * len(crowd)
+
+
 def test_each_further_order_removes_false_candidates():
     common = " ".join(prose(0, 15))
     sets = [shingle_set(f"{common} {sentence(seed, 35)}", 3) for seed in range(1, 80)]
